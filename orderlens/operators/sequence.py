@@ -29,3 +29,23 @@ def previous_non_null(df: DataFrame, key: str, order: Sequence[str], value: Colu
     carry = chunks.select(key, "__chunk", F.last("__chunk_last", ignorenulls=True).over(carry_w).alias("__carry"))
     joined = scanned.join(carry, [key, "__chunk"], "left")
     return joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__val", "__chunk", "__local", "__carry")
+
+
+def previous_max(df: DataFrame, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` among all rows before this one in ``order``.
+
+    A running maximum over the whole table, computed without a single-task
+    window: rows are range-partitioned on ``order``, each chunk takes its
+    own running maximum, and the maximum of all earlier chunks (one row per
+    chunk) is joined in.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    rows = df.withColumn("__val", value).repartitionByRange(*order).withColumn("__chunk", F.spark_partition_id())
+    local_w = Window.partitionBy("__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = rows.withColumn("__local", F.max("__val").over(local_w))
+    chunks = scanned.groupBy("__chunk").agg(F.max("__val").alias("__chunk_max"))
+    # One row per chunk: bounded by the partition count, not by the data.
+    carry_w = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select("__chunk", F.max("__chunk_max").over(carry_w).alias("__carry"))
+    joined = scanned.join(F.broadcast(carry), "__chunk", "left")
+    return joined.withColumn(out, F.greatest("__local", "__carry")).drop("__val", "__chunk", "__local", "__carry")

@@ -1,0 +1,17 @@
+"""Structured Streaming jobs: monitor alerts with per-task state, and daily counters."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> tuple[DataStreamReader, str]:
+    """A file stream reader over a table folder, or over one file (its folder filtered to its name)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()), hpath.getParent().toString()
+    return reader, path
