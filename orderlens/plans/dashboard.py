@@ -153,9 +153,16 @@ def top_companies(
     data = OrderData(spark, data_dir)
     rows = _company_measures(orders_in_range(data, date_from, date_to), data)
     source = F.regexp_replace("branch_cnpj", r"[^0-9]", "") if digits_only else F.col("branch_cnpj")
+    # The lowest branch id is a fixed-width aggregate (hash aggregation); its
+    # name is looked up afterwards, one row per company.
+    per_company = rows.groupBy(F.substring(source, 1, 8).alias("company")).agg(
+        F.min("customer_id").alias("first_branch"), *_outcome_aggregates()
+    )
+    names = data.customer_branch.select(F.col("id").alias("first_branch"), F.col("name").alias("customer"))
     return (
-        rows.groupBy(F.substring(source, 1, 8).alias("company"))
-        .agg(F.min_by("branch_name", "customer_id").alias("customer"), *_outcome_aggregates())
+        per_company.join(names, "first_branch", "left")
+        .select("company", "customer", "total_orders", "total_items", "total_value", "cnt_processed",
+                "cnt_inconsistency", "cnt_rejected")
         .orderBy(F.col("total_orders").desc(), F.col("company"))
     )
 

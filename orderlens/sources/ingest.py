@@ -171,7 +171,8 @@ def order_status_history_merge(
         F.struct(F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("r")).alias("arrival"),
     )
     # Cut points of the arrival order: a handful of quantiles, not the rows.
-    cuts = arrivals.select(F.col("arrival.r").alias("r")).approxQuantile("r", [i / batches for i in range(1, batches)], 0.0)
+    probabilities = [i / batches for i in range(1, batches)]
+    cuts = arrivals.select(F.col("arrival.r").alias("r")).approxQuantile("r", probabilities, 0.001) if probabilities else []
     bounds = [None, *cuts, None]
     done = _completed_versions(spark, out_dir)
     target = spark.read.parquet(f"{out_dir}/v={done[-1]}") if done else None

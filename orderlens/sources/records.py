@@ -81,8 +81,10 @@ SQL_TO_VIEW_SQL = """
 SELECT strftime(created_at, '%Y-%m') AS month, status, COUNT(*) AS orders FROM purchase_order GROUP BY 1, 2
 """
 
-# CSV options that round-trip nulls, empty strings, quotes, commas and new lines.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": '""'}
+# CSV options that round-trip nulls, empty strings, quotes, commas and new
+# lines: a null is written as the marker \N and an empty string as "".
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\\N"}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
 def write_result(df: DataFrame, out_dir: str, cap: int | None = None, order: Sequence[Column] | None = None) -> DataFrame:
@@ -95,7 +97,7 @@ def write_result(df: DataFrame, out_dir: str, cap: int | None = None, order: Seq
         df = df.orderBy(*order)
     if cap is not None:
         df = df.limit(cap)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/csv")
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{out_dir}/csv")
     df.write.mode("overwrite").json(f"{out_dir}/json")
     back = df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(f"{out_dir}/csv")
     return back.orderBy(*order) if order else back
