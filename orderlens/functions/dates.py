@@ -101,3 +101,20 @@ def auto_granularity(date_from: DateLike, date_to: DateLike) -> str:
     if lo is not None and hi is not None and (hi - lo).days <= 31:
         return "day"
     return "month"
+
+
+def relative_window(col: Column | str, kind: str, as_of: DateLike, days: int | None = None) -> Column:
+    """Relative-date filters against an explicit ``as_of`` day.
+
+    ``today``: the day of ``as_of``; ``since_days``: from ``days`` days before
+    ``as_of`` (midnight) onwards; ``this_month``: the calendar month of ``as_of``.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    day = as_date(as_of)
+    if kind == "today":
+        return within_days(col, day, day)
+    if kind == "since_days":
+        return col >= F.lit(midnight(day - dt.timedelta(days=int(days or 0))))
+    if kind == "this_month":
+        return F.trunc(F.to_date(col), "month") == F.lit(day.replace(day=1))
+    raise ValueError(f"unknown relative window {kind!r}")

@@ -54,6 +54,21 @@ def filter_visible_to(df: DataFrame, user_id: str | None, column: str = "user_id
     return df.where((F.col(column) == F.lit(user_id)) | F.col(column).isNull())
 
 
+def project_columns(df: DataFrame, columns: dict[str, str | Column], casts: dict[str, str] | None = None) -> DataFrame:
+    """Select and rename (``{output: source}``), casting enum-like columns to text or other types."""
+    casts = casts or {}
+    cols = []
+    for out, src in columns.items():
+        c = F.col(src) if isinstance(src, str) else src
+        cols.append((c.cast(casts[out]) if out in casts else c).alias(out))
+    return df.select(*cols)
+
+
+def without_match(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``left`` with no match in ``right`` (an anti join, the form of ``NOT IN`` over a non-null key)."""
+    return left.join(right, on, "left_anti")
+
+
 # ---------------------------------------------------------------- joins
 
 
