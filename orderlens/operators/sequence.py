@@ -14,21 +14,26 @@ def previous_non_null(df: DataFrame, key: str, order: Sequence[str], value: Colu
     A plain window partitioned by ``key`` sends every row of a key to one
     task. Here rows are range-partitioned on ``(key, *order)`` so a hot key
     is cut into ordered chunks across tasks; each chunk is scanned on its
-    own, and the last value of the chunks before it (a table with at most
-    one row per chunk) is carried in by a join.
+    own, its last row carries the chunk's result, and the result of the
+    chunks before it (a table with one row per chunk) is carried in by a
+    join.
     """
     value = F.col(value) if isinstance(value, str) else value
     rows = df.withColumn("__val", value).repartitionByRange(key, *order).withColumn("__chunk", F.spark_partition_id())
-    local_w = Window.partitionBy(key, "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.withColumn("__local", F.last("__val", ignorenulls=True).over(local_w))
-    position = F.struct(*order)
-    chunks = scanned.groupBy(key, "__chunk").agg(
-        F.max_by("__val", F.when(F.col("__val").isNotNull(), position)).alias("__chunk_last")
+    chunk_w = Window.partitionBy(key, "__chunk").orderBy(*order)
+    scanned = rows.select(
+        "*",
+        F.last("__val", ignorenulls=True).over(chunk_w.rowsBetween(Window.unboundedPreceding, -1)).alias("__local"),
+        F.last("__val", ignorenulls=True).over(chunk_w.rowsBetween(Window.unboundedPreceding, 0)).alias("__upto"),
+        F.lead(F.lit(1)).over(chunk_w).isNull().alias("__chunk_end"),
     )
+    chunks = scanned.where("__chunk_end").select(key, "__chunk", F.col("__upto").alias("__chunk_last"))
     carry_w = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(key, "__chunk", F.last("__chunk_last", ignorenulls=True).over(carry_w).alias("__carry"))
     joined = scanned.join(carry, [key, "__chunk"], "left")
-    return joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__val", "__chunk", "__local", "__carry")
+    return joined.withColumn(out, F.coalesce("__local", "__carry")).drop(
+        "__val", "__chunk", "__local", "__upto", "__chunk_end", "__carry"
+    )
 
 
 def previous_max(df: DataFrame, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
@@ -41,11 +46,18 @@ def previous_max(df: DataFrame, order: Sequence[str], value: Column | str, out:
     """
     value = F.col(value) if isinstance(value, str) else value
     rows = df.withColumn("__val", value).repartitionByRange(*order).withColumn("__chunk", F.spark_partition_id())
-    local_w = Window.partitionBy("__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.withColumn("__local", F.max("__val").over(local_w))
-    chunks = scanned.groupBy("__chunk").agg(F.max("__val").alias("__chunk_max"))
+    chunk_w = Window.partitionBy("__chunk").orderBy(*order)
+    scanned = rows.select(
+        "*",
+        F.max("__val").over(chunk_w.rowsBetween(Window.unboundedPreceding, -1)).alias("__local"),
+        F.max("__val").over(chunk_w.rowsBetween(Window.unboundedPreceding, 0)).alias("__upto"),
+        F.lead(F.lit(1)).over(chunk_w).isNull().alias("__chunk_end"),
+    )
+    chunks = scanned.where("__chunk_end").select("__chunk", F.col("__upto").alias("__chunk_max"))
     # One row per chunk: bounded by the partition count, not by the data.
     carry_w = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select("__chunk", F.max("__chunk_max").over(carry_w).alias("__carry"))
     joined = scanned.join(F.broadcast(carry), "__chunk", "left")
-    return joined.withColumn(out, F.greatest("__local", "__carry")).drop("__val", "__chunk", "__local", "__carry")
+    return joined.withColumn(out, F.greatest("__local", "__carry")).drop(
+        "__val", "__chunk", "__local", "__upto", "__chunk_end", "__carry"
+    )

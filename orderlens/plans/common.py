@@ -10,6 +10,10 @@ from orderlens.operators.relational import count_sum, money_sum
 from orderlens.tables import OrderData
 
 
+# Item columns that ``item_totals_per_order`` needs.
+ITEM_TOTAL_COLUMNS = ("error_type_id", "quantity", "value_price_total")
+
+
 def orders_in_range(
     data: OrderData,
     date_from: DateLike = None,

@@ -24,7 +24,7 @@ from orderlens.operators.relational import (
     paginate,
     search_condition,
 )
-from orderlens.plans.common import items_of_orders, orders_in_range, orders_with_totals
+from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, orders_in_range, orders_with_totals
 from orderlens.tables import OrderData
 
 # ------------------------------------------------------------------ orders
@@ -117,7 +117,7 @@ def _company_measures(orders: DataFrame, data: OrderData) -> DataFrame:
     branches = data.customer_branch.select(
         F.col("id").alias("customer_id"), F.col("name").alias("branch_name"), F.col("cnpj").alias("branch_cnpj")
     )
-    with_totals = orders_with_totals(orders.select("id", "customer_id", "status"), data.items())
+    with_totals = orders_with_totals(orders.select("id", "customer_id", "status"), data.items(*ITEM_TOTAL_COLUMNS))
     joined = with_totals.join(branches, "customer_id", "inner")
     rejected = F.col("status") == "REJECTED"
     return joined.select(
@@ -260,7 +260,7 @@ def orders_by_dimension(
     if group_by == "city":
         cities = data.city.select(F.col("id").alias("city_id"), F.col("name").alias("city"))
         branches = lookup(branches, cities, "city_id", fixed_size=True)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, columns=["id", "customer_id"]), data.items())
+    orders = orders_with_totals(orders_in_range(data, date_from, date_to, columns=["id", "customer_id"]), data.items(*ITEM_TOTAL_COLUMNS))
     grouped = (
         orders.join(branches, "customer_id", "inner")
         .groupBy(F.col(group_by).alias("raw"))
@@ -297,7 +297,7 @@ def order_detail(spark: SparkSession, data_dir: str, order_ids: list[int] | None
     """
     data = OrderData(spark, data_dir)
     orders = data.purchase_order.select("id", "order_number", "status", "created_at", "customer_id")
-    items = data.items()
+    items = data.items("product_id", "item_number", "quantity", "value_price_total", "status", "error_type_id")
     if order_ids is not None:
         ids = [int(i) for i in order_ids]
         orders = orders.where(F.col("id").isin(ids))
@@ -351,7 +351,9 @@ def list_items(
     last), then item id.
     """
     data = OrderData(spark, data_dir)
-    items = filter_optional_equals(data.items(), status=status).where(search_condition(product_group, ["product_group"]))
+    items = filter_optional_equals(
+        data.items("item_number", "product_group", "quantity", "value_price_total", "status"), status=status
+    ).where(search_condition(product_group, ["product_group"]))
     orders = orders_in_range(data, date_from, date_to, columns=["id", "order_number", "customer_name", "created_at"])
     rows = items_of_orders(items, orders, ["order_number", "customer_name", "created_at"])
     page = paginate(
@@ -381,7 +383,7 @@ LIMIT 100
 def items_by_status(spark: SparkSession, data_dir: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Item lines, units and value per item status, most lines first."""
     data = OrderData(spark, data_dir)
-    items = items_of_orders(data.items(), orders_in_range(data, date_from, date_to, columns=["id"]))
+    items = items_of_orders(data.items("status", "quantity", "value_price_total"), orders_in_range(data, date_from, date_to, columns=["id"]))
     return (
         items.groupBy("status")
         .agg(
@@ -416,7 +418,9 @@ def top_products(
     so a product holding a large share of all lines adds no skew.
     """
     data = OrderData(spark, data_dir)
-    items = items_of_orders(data.items(), orders_in_range(data, date_from, date_to, columns=["id"]))
+    items = items_of_orders(
+        data.items("product_id", "local_market_name", "quantity"), orders_in_range(data, date_from, date_to, columns=["id"])
+    )
     products = data.product.select(
         F.col("id").alias("product_id"), "part_number", "market_name", F.col("product_group").alias("catalogue_group")
     )
@@ -451,7 +455,7 @@ def items_by_group(spark: SparkSession, data_dir: str, date_from: DateLike = Non
     afterwards, so it stays apart from a literal ``N/A``.
     """
     data = OrderData(spark, data_dir)
-    items = items_of_orders(data.items(), orders_in_range(data, date_from, date_to, columns=["id"]))
+    items = items_of_orders(data.items("product_group", "quantity"), orders_in_range(data, date_from, date_to, columns=["id"]))
     grouped = items.groupBy(F.col("product_group").alias("raw")).agg(
         F.count(F.lit(1)).alias("total_items"), count_sum("quantity").alias("total_qty")
     )
@@ -473,7 +477,7 @@ def item_error_ratio(spark: SparkSession, data_dir: str, date_from: DateLike = N
     """One row: lines with and without error, orders with lines, orders with an error line,
     and error lines per affected order (1 decimal, half up; null when none)."""
     data = OrderData(spark, data_dir)
-    items = items_of_orders(data.items(), orders_in_range(data, date_from, date_to, columns=["id"]))
+    items = items_of_orders(data.items("error_type_id"), orders_in_range(data, date_from, date_to, columns=["id"]))
     per_order = items.groupBy("purchase_order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count("error_type_id").alias("errors")
     )
@@ -505,7 +509,7 @@ FROM it JOIN purchase_order o ON o.id = it.purchase_order_id
 def company_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time item value per company (digits-only tax id root), including companies without orders."""
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(data.purchase_order.select("id", "customer_id"), data.items())
+    orders = orders_with_totals(data.purchase_order.select("id", "customer_id"), data.items(*ITEM_TOTAL_COLUMNS))
     per_customer = orders.groupBy("customer_id").agg(money_sum("value").alias("value"))
     branches = data.customer_branch.select(
         F.col("id").alias("customer_id"), "name", tax_id_root("cnpj", digits_only=True).alias("cnpj_root")
@@ -648,7 +652,7 @@ def value_trend(
             cities = data.city.where(F.col("name") == city).select(F.col("id").alias("city_id"))
             branches = branches.join(F.broadcast(cities), "city_id", "left_semi")
         orders = orders.join(branches.select("customer_id"), "customer_id", "left_semi")
-    items = items_of_orders(data.items(), orders, ["created_at"])
+    items = items_of_orders(data.items("value_price_total"), orders, ["created_at"])
     measures = items.groupBy(period_label("order_created_at", granularity).alias("period")).agg(
         money_sum("value_price_total").alias("value")
     )

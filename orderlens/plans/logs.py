@@ -33,7 +33,7 @@ def task_run_history(
     if task_id is not None:
         tasks = tasks.where(F.col("id") == task_id)
     tasks = tasks.select(F.col("id").alias("task_id"), "name", "kind", "frequency")
-    runs = data.runs().join(tasks.select("task_id"), "task_id", "left_semi")
+    runs = data.runs("task_id", *RUN_FIELDS).join(tasks.select("task_id"), "task_id", "left_semi")
     counts = runs.groupBy("task_id").agg(F.count(F.lit(1)).alias("run_count"))
     order = [F.col("started_at").desc(), F.col("id").desc()]
     shown = runs if task_id is not None else latest_per_group(runs, ["task_id"], order, newest)
@@ -176,7 +176,7 @@ def artifact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     id are read back.
     """
     data = OrderData(spark, data_dir)
-    runs = data.runs().where(F.col("output").isNotNull()).select(
+    runs = data.runs("task_id", "started_at", "output").where(F.col("output").isNotNull()).select(
         F.explode(F.regexp_extract_all("output", F.lit(ARTIFACT_TOKEN), 0)).alias("token"),
         F.concat(F.lit("daemon_"), F.regexp_extract("task_id", r"(\d+)", 1), F.lit("_"), F.col("id").cast("string")).alias("session_id"),
         F.col("started_at").alias("created_at"),
@@ -289,7 +289,7 @@ def manifest_records(runs: DataFrame, tasks: DataFrame) -> DataFrame:
 def report_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one manifest record per successful report run, partitioned by task, and return them."""
     data = OrderData(spark, data_dir)
-    records = manifest_records(data.runs(), data.task)
+    records = manifest_records(data.runs("task_id", "started_at", "status", "output"), data.task)
     out_dir = out_dir or work_dir(spark, "report_manifest")
     records.write.mode("overwrite").partitionBy("task_id").json(out_dir)
     return records

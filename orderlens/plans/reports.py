@@ -19,7 +19,7 @@ from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import truncate_date
 from orderlens.operators.relational import count_sum, lookup, money_sum
 from orderlens.operators.stats import exact_median
-from orderlens.plans.common import items_of_orders, orders_in_range, orders_with_totals
+from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, orders_in_range, orders_with_totals
 from orderlens.session import work_dir
 from orderlens.tables import OrderData
 
@@ -35,7 +35,7 @@ def order_kpis(
 ) -> DataFrame:
     """Orders, approved, inconsistent, approval rate (%), units and value in the window."""
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "status"]), data.items())
+    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "status"]), data.items(*ITEM_TOTAL_COLUMNS))
     totals = orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("status").isin(list(approved))).alias("approved_orders"),
@@ -88,7 +88,7 @@ def value_distribution(spark: SparkSession, data_dir: str, date_from: DateLike =
     aggregate, whose size is the number of channels.
     """
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "customer_id"]), data.items())
+    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "customer_id"]), data.items(*ITEM_TOTAL_COLUMNS))
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel")
     per_channel = lookup(orders, branches, "customer_id").groupBy("channel").agg(
         F.count(F.lit(1)).alias("orders"), money_sum("value").alias("total_value")
@@ -125,7 +125,7 @@ def item_error_reasons(spark: SparkSession, data_dir: str, date_from: DateLike =
     """
     data = OrderData(spark, data_dir)
     orders = orders_in_range(data, date_from, date_to, True, ["id", "customer_id"])
-    errors = items_of_orders(data.items().where(F.col("error_type_id").isNotNull()), orders, ["customer_id"])
+    errors = items_of_orders(data.items("error_type_id").where(F.col("error_type_id").isNotNull()), orders, ["customer_id"])
     per_order = errors.groupBy(F.col("order_customer_id").alias("customer_id"), "error_type_id", "purchase_order_id").agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -159,7 +159,7 @@ def unmapped_items(spark: SparkSession, data_dir: str, date_from: DateLike = Non
     and the value of the unmapped lines."""
     data = OrderData(spark, data_dir)
     orders = orders_in_range(data, date_from, date_to, True, ["id", "created_at"])
-    items = items_of_orders(data.items(), orders, ["created_at"])
+    items = items_of_orders(data.items("product_id", "accessory_id", "value_price_total"), orders, ["created_at"])
     known = data.product.select(F.col("id").alias("product_id"), F.lit(True).alias("known"))
     lines = lookup(items, known, "product_id", fixed_size=True)
     unmapped = F.col("known").isNull()
@@ -189,7 +189,7 @@ def daily_status_report(spark: SparkSession, data_dir: str, date_from: DateLike
     3 grand total. Approved value counts orders in APPROVED or PROCESSED.
     """
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "status", "created_at"]), data.items())
+    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "status", "created_at"]), data.items(*ITEM_TOTAL_COLUMNS))
     approved = F.col("status").isin("APPROVED", "PROCESSED")
     cube = orders.withColumn("day", F.to_date("created_at")).cube("day", "status").agg(
         F.grouping("day").alias("g_day"),
@@ -247,7 +247,7 @@ def _monthly_channel_values(data: OrderData, date_from: DateLike, date_to: DateL
         span = data.order_span()
         lo, hi = lo or span[0], hi or span[1]
     labels = month_labels(lo, hi)
-    orders = orders_with_totals(orders_in_range(data, lo, hi, True, ["id", "customer_id", "created_at"]), data.items())
+    orders = orders_with_totals(orders_in_range(data, lo, hi, True, ["id", "customer_id", "created_at"]), data.items(*ITEM_TOTAL_COLUMNS))
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel")
     monthly = (
         lookup(orders, branches, "customer_id")
@@ -337,7 +337,7 @@ def overdue_items(spark: SparkSession, data_dir: str, as_of: DateLike = None) ->
     day = as_date(as_of) or data.run_date()
     current = iso_week_label(F.lit(day))
     return (
-        data.items()
+        data.items("delivery_week", "status")
         .where(F.col("delivery_week").isNotNull() & (F.col("delivery_week") < current))
         .select("id", "purchase_order_id", "delivery_week", "status", current.alias("current_week"))
     )
@@ -388,7 +388,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     error is at most ``1/accuracy`` of the group's lines.
     """
     data = OrderData(spark, data_dir)
-    items = data.items().where(F.col("value_price_total").isNotNull()).select("product_id", "value_price_total")
+    items = data.items("product_id", "value_price_total").where(F.col("value_price_total").isNotNull()).select("product_id", "value_price_total")
     groups = data.product.select(F.col("id").alias("product_id"), "product_group")
     quant = F.percentile_approx("value_price_total", [0.25, 0.5, 0.75, 0.95], accuracy)
     grouped = lookup(items, groups, "product_id", fixed_size=True).groupBy("product_group").agg(
@@ -621,7 +621,7 @@ def measures_by_dimensions(
     item_grain = any(d in ITEM_DIMENSIONS for d in dimensions)
     keys = [(ORDER_DIMENSIONS.get(d) or ITEM_DIMENSIONS[d])().alias(d) for d in dimensions]
     if not item_grain:
-        rows = orders_with_totals(orders, data.items())
+        rows = orders_with_totals(orders, data.items(*ITEM_TOTAL_COLUMNS))
         aggs = {
             "orders": F.count(F.lit(1)),
             "lines": count_sum("lines"),

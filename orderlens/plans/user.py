@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import DateLike, as_date
 from orderlens.operators.relational import money_sum
-from orderlens.plans.common import orders_in_range, orders_with_totals
+from orderlens.plans.common import ITEM_TOTAL_COLUMNS, orders_in_range, orders_with_totals
 from orderlens.tables import OrderData
 
 ReportFunction = Callable[[OrderData, "dt.date | None", "dt.date | None"], DataFrame]
@@ -24,7 +24,7 @@ ReportFunction = Callable[[OrderData, "dt.date | None", "dt.date | None"], DataF
 
 def orders_per_day(data: OrderData, date_from, date_to) -> DataFrame:
     """Example report: orders, lines and value per day of the window."""
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "created_at"]), data.items())
+    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "created_at"]), data.items(*ITEM_TOTAL_COLUMNS))
     return orders.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"), money_sum("value").alias("value")
     )
@@ -118,7 +118,7 @@ def user_pandas(
 
     The default computes each order's value concentration from its lines.
     """
-    items = OrderData(spark, data_dir).items().select("purchase_order_id", "id", "value_price_total", "quantity")
+    items = OrderData(spark, data_dir).items("value_price_total", "quantity")
     if mode == "group":
         return per_group(items, list(keys), fn, schema)
     if mode == "batch":

@@ -24,7 +24,7 @@ def json_records(df: DataFrame, column: str, fields: dict[str, str]) -> DataFram
 
 def alert_justify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON justification of each item line as ``code`` and ``auto``."""
-    items = OrderData(spark, data_dir).items().where(F.col("alert_justify").isNotNull()).select(
+    items = OrderData(spark, data_dir).items("alert_justify").where(F.col("alert_justify").isNotNull()).select(
         F.col("id").alias("item_id"), "alert_justify"
     )
     return json_records(items, "alert_justify", {"code": "bigint", "auto": "boolean"}).select("item_id", "code", "auto", "valid")

@@ -111,13 +111,18 @@ class OrderData:
             return self.table(name)
         raise AttributeError(name)
 
-    def items(self) -> DataFrame:
-        """Order lines with exact repeated copies removed (see ``unique_items``)."""
-        return unique_items(self.table("order_item"))
+    def items(self, *columns: str) -> DataFrame:
+        """Order lines with exact repeated copies removed, keeping ``columns`` (all when none).
 
-    def runs(self) -> DataFrame:
-        """Task runs with exact repeated copies removed."""
-        return self.table("task_run").dropDuplicates(["id"])
+        See ``unique_items``.
+        """
+        return unique_items(self.table("order_item"), columns)
+
+    def runs(self, *columns: str) -> DataFrame:
+        """Task runs with exact repeated copies removed, keeping ``columns`` (all when none)."""
+        runs = self.table("task_run")
+        keep = _with_keys(runs.columns, ["id"], columns)
+        return runs.select(*keep).distinct()
 
     def order_span(self) -> tuple[dt.date, dt.date]:
         """First and last calendar day (UTC) with an order; one tiny aggregate."""
@@ -133,12 +138,20 @@ class OrderData:
         return self.order_span()[1] + dt.timedelta(days=1)
 
 
-def unique_items(items: DataFrame) -> DataFrame:
-    """Drop exact repeated order lines.
+def _with_keys(all_columns: list[str], keys: list[str], wanted) -> list[str]:
+    wanted = list(wanted) or list(all_columns)
+    return keys + [c for c in wanted if c not in keys]
+
+
+def unique_items(items: DataFrame, columns=()) -> DataFrame:
+    """Drop exact repeated order lines, keeping only ``columns`` (plus the keys).
 
-    Copies share their id and every other column, so one row per
-    ``(purchase_order_id, id)`` is exact. Hash-partitioning by the order key
-    first lets the de-duplication, every per-order aggregate and the join to
-    the orders run in the same stage without another shuffle.
+    Copies are equal in every column, so the distinct rows of any projection
+    that keeps ``id`` are exactly the distinct lines. Projecting first keeps
+    the Parquet scan pruned, and ``distinct`` groups on the projected columns
+    in a hash aggregate (no per-column ``first`` buffers, no sort).
+    Hash-partitioning by the order key lets the de-duplication, every
+    per-order aggregate and the join to the orders share one shuffle.
     """
-    return items.repartition("purchase_order_id").dropDuplicates(["purchase_order_id", "id"])
+    keep = _with_keys(items.columns, ["purchase_order_id", "id"], columns)
+    return items.select(*keep).repartition("purchase_order_id").distinct()
