@@ -96,15 +96,19 @@ class OrderData:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._span: tuple[dt.date, dt.date] | None = None
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in SCHEMAS:
-            reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(self.path(name))
+        """The table as a lazy DataFrame; one relation per table is built and reused."""
+        if name not in self._tables:
+            reader = self.spark.read
+            if name in SCHEMAS:
+                reader = reader.schema(SCHEMAS[name])
+            self._tables[name] = reader.parquet(self.path(name))
+        return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
