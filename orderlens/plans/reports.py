@@ -81,21 +81,29 @@ FROM purchase_order GROUP BY ROLLUP (status)
 """
 
 
-def value_distribution(spark: SparkSession, data_dir: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
-    """Item value per branch channel: total, mean per order and share of the overall total (%).
+def value_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    date_from: DateLike = None,
+    date_to: DateLike = None,
+    by: str = "channel",
+) -> DataFrame:
+    """Item value per branch attribute (channel, state or regional): total, mean per order and share (%).
 
-    The share needs the grand total: it is taken over the per-channel
-    aggregate, whose size is the number of channels.
+    The share needs the grand total: it is taken over the per-group
+    aggregate, whose size is the number of channels, states or regions.
     """
+    if by not in ("channel", "state", "regional"):
+        raise ValueError("by must be channel, state or regional")
     data = OrderData(spark, data_dir)
     orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "customer_id"]), data.items(*ITEM_TOTAL_COLUMNS))
-    branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel")
+    branches = data.customer_branch.select(F.col("id").alias("customer_id"), F.col(by).alias("channel"))
     per_channel = lookup(orders, branches, "customer_id").groupBy("channel").agg(
         F.count(F.lit(1)).alias("orders"), money_sum("value").alias("total_value")
     )
     grand = F.sum("total_value").over(Window.partitionBy())
     return per_channel.select(
-        "channel", "orders", "total_value",
+        F.col("channel").alias(by), "orders", "total_value",
         (F.col("total_value").cast("double") / F.col("orders")).alias("avg_order_value"),
         F.when(grand != 0, F.col("total_value").cast("double") * 100 / grand.cast("double")).alias("share_pct"),
     )

@@ -22,6 +22,24 @@ def json_records(df: DataFrame, column: str, fields: dict[str, str]) -> DataFram
     return df.select("*", *parsed, F.json_object_keys(column).isNotNull().alias("valid"))
 
 
+def json_payload_rows(df: DataFrame, column: str, element: str) -> DataFrame:
+    """Rows of a JSON payload column: an array gives one row per element, an object one row.
+
+    ``element`` is the DDL of one record (``"id bigint, name string"``);
+    the parsed fields are added to the other columns of ``df``.
+    """
+    text = F.ltrim(F.col(column))
+    records = F.when(text.startswith("["), F.from_json(F.col(column), f"array<struct<{_ddl_to_struct(element)}>>")).otherwise(
+        F.array(F.from_json(F.col(column), element))
+    )
+    return df.select("*", F.explode(records).alias("__record")).select(*df.columns, "__record.*")
+
+
+def _ddl_to_struct(element: str) -> str:
+    """``"a bigint, b string"`` as struct fields ``"a:bigint,b:string"``."""
+    return ",".join(":".join(part.strip().split(None, 1)) for part in element.split(","))
+
+
 def alert_justify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON justification of each item line as ``code`` and ``auto``."""
     items = OrderData(spark, data_dir).items("alert_justify").where(F.col("alert_justify").isNotNull()).select(

@@ -146,3 +146,13 @@ def test_sql_to_view_registers_result(spark, data_root):
     got = records.sql_to_view(spark, f"{data_root}/sf0.001", "SELECT count(*) AS n FROM purchase_order WHERE status = :s", "x",
                               {"s": "PENDING"})
     assert got.first()["n"] == spark.table("purchase_order").where("status = 'PENDING'").count()
+
+
+def test_json_payload_rows(spark):
+    # made-up API payloads: an array of records, one object, and an empty array
+    df = spark.createDataFrame(
+        [(1, '[{"id": 1, "name": "a"}, {"id": 2, "name": "b"}]'), (2, '{"id": 3, "name": "c"}'), (3, "[]")],
+        "k int, payload string",
+    )
+    got = sorted((r["k"], r["id"], r["name"]) for r in records.json_payload_rows(df, "payload", "id bigint, name string").collect())
+    assert got == [(1, 1, "a"), (1, 2, "b"), (2, 3, "c")]
