@@ -275,17 +275,22 @@ def orders_by_dimension(
     ).select(F.coalesce("raw", F.lit("N/A")).alias("label"), "total_orders", "total_items", "total_value")
 
 
-ORDERS_BY_DIMENSION_SQL = """
+_ORDERS_BY_DIMENSION_TEMPLATE = """
 WITH it AS (SELECT DISTINCT * FROM order_item),
 per_order AS (
   SELECT o.id, o.customer_id, COALESCE(SUM(it.quantity), 0) AS units, COALESCE(SUM(it.value_price_total), 0) AS value
-  FROM purchase_order o LEFT JOIN it ON it.purchase_order_id = o.id GROUP BY o.id, o.customer_id)
-SELECT COALESCE(c.channel, 'N/A') AS label, COUNT(*) AS total_orders,
+  FROM purchase_order o LEFT JOIN it ON it.purchase_order_id = o.id GROUP BY o.id, o.customer_id),
+c AS (SELECT b.*, ci.name AS city FROM customer_branch b LEFT JOIN city ci ON ci.id = b.city_id)
+SELECT COALESCE(c.{dim}, 'N/A') AS label, COUNT(*) AS total_orders,
        CAST(COALESCE(SUM(units), 0) AS BIGINT) AS total_items, COALESCE(SUM(value), 0) AS total_value
-FROM per_order p JOIN customer_branch c ON c.id = p.customer_id
-GROUP BY c.channel ORDER BY total_orders DESC, label, c.channel NULLS LAST
+FROM per_order p JOIN c ON c.id = p.customer_id
+GROUP BY c.{dim} ORDER BY total_orders DESC, label, c.{dim} NULLS LAST
 """
 
+# Oracle SQL of orders_by_dimension for every grouping.
+ORDERS_BY_DIMENSION_SQLS = {dim: _ORDERS_BY_DIMENSION_TEMPLATE.format(dim=dim) for dim in ("channel", "state", "city")}
+ORDERS_BY_DIMENSION_SQL = ORDERS_BY_DIMENSION_SQLS["channel"]
+
 
 def order_detail(spark: SparkSession, data_dir: str, order_ids: list[int] | None = None) -> DataFrame:
     """Orders with customer name, tax id and channel and their items as an array.
