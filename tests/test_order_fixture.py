@@ -18,6 +18,7 @@ TYPES = ["CNPJ_CUSTOMER_NOT_IDENTIFIED", "CNPJ_DELIVERY_NOT_IDENTIFIED", "PART_N
 
 @pytest.fixture(scope="module")
 def folder(spark):
+    # made-up customers, orders and cases for the test
     created = ts("2025-01-01 00:00:00")
     branches = [
         {"id": 1, "name": "Alfa SP", "cnpj": "12.345.678/0001-90", "channel": "VAREJO", "state": "SP", "created_at": created},
