@@ -337,6 +337,19 @@ def order_detail(spark: SparkSession, data_dir: str, order_ids: list[int] | None
     )
 
 
+ORDER_DETAIL_SQL = """
+WITH it AS (SELECT DISTINCT * FROM order_item),
+l AS (
+  SELECT it.purchase_order_id,
+         list({'id': it.id, 'item_number': it.item_number, 'quantity': it.quantity,
+               'value_price_total': it.value_price_total, 'status': it.status, 'error_type_id': it.error_type_id,
+               'part_number': p.part_number, 'market_name': p.market_name}
+              ORDER BY it.item_number NULLS LAST, it.id) AS items
+  FROM it LEFT JOIN product p ON p.id = it.product_id GROUP BY it.purchase_order_id)
+SELECT o.id, o.order_number, o.status, o.created_at, c.name AS customer_name, c.cnpj, c.channel, COALESCE(l.items, []) AS items
+FROM purchase_order o LEFT JOIN customer_branch c ON c.id = o.customer_id LEFT JOIN l ON l.purchase_order_id = o.id
+"""
+
 # ------------------------------------------------------------------ items
 
 
