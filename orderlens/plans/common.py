@@ -43,14 +43,14 @@ def items_of_orders(items: DataFrame, orders: DataFrame, order_columns: list[str
     return items.join(keyed, "purchase_order_id", how)
 
 
-def item_totals_per_order(items: DataFrame) -> DataFrame:
-    """Per order: lines, error lines, units and value of its distinct items.
+def item_totals_per_order(items: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per order (and optional extra ``keys``): lines, error lines, units and value.
 
-    Runs in the stage that removed repeated lines (the items are already
-    hash-partitioned by order), so later order-level joins see one row per
-    order instead of fanning out to lines.
+    A partial aggregation on each task before the shuffle, so an order with
+    very many lines becomes one partial row per task, and later order-level
+    joins see one row per order instead of fanning out to lines.
     """
-    return items.groupBy("purchase_order_id").agg(
+    return items.groupBy("purchase_order_id", *(keys or [])).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("error_type_id").alias("error_lines"),
         count_sum("quantity").alias("units"),
@@ -58,6 +58,16 @@ def item_totals_per_order(items: DataFrame) -> DataFrame:
     )
 
 
+def order_rollup(items: DataFrame, orders: DataFrame, keys: list[str], measures: list, order_columns: list[str] | None = None) -> DataFrame:
+    """Item measures per (order, ``keys``), restricted to ``orders``, with order columns attached.
+
+    Lines are aggregated per order and key before they meet the orders, so
+    the join moves one row per (order, key), not one per line.
+    """
+    per_order = items.groupBy("purchase_order_id", *keys).agg(*measures)
+    return items_of_orders(per_order, orders, order_columns)
+
+
 def orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders with their item totals attached (zeros for orders without items)."""
     totals = item_totals_per_order(items).withColumnRenamed("purchase_order_id", "id")

@@ -24,7 +24,7 @@ from orderlens.operators.relational import (
     paginate,
     search_condition,
 )
-from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, orders_in_range, orders_with_totals
+from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.tables import OrderData
 
 # ------------------------------------------------------------------ orders
@@ -401,14 +401,15 @@ LIMIT 100
 def items_by_status(spark: SparkSession, data_dir: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Item lines, units and value per item status, most lines first."""
     data = OrderData(spark, data_dir)
-    items = items_of_orders(data.items("status", "quantity", "value_price_total"), orders_in_range(data, date_from, date_to, columns=["id"]))
+    per_order = order_rollup(
+        data.items("status", "quantity", "value_price_total"),
+        orders_in_range(data, date_from, date_to, columns=["id"]),
+        ["status"],
+        [F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty"), F.sum("value_price_total").alias("value")],
+    )
     return (
-        items.groupBy("status")
-        .agg(
-            F.count(F.lit(1)).alias("total_items"),
-            count_sum("quantity").alias("total_qty"),
-            money_sum("value_price_total").alias("total_value"),
-        )
+        per_order.groupBy("status")
+        .agg(count_sum("lines").alias("total_items"), count_sum("qty").alias("total_qty"), money_sum("value").alias("total_value"))
         .orderBy(F.col("total_items").desc(), "status")
     )
 
@@ -436,16 +437,23 @@ def top_products(
     so a product holding a large share of all lines adds no skew.
     """
     data = OrderData(spark, data_dir)
-    items = items_of_orders(
-        data.items("product_id", "local_market_name", "quantity"), orders_in_range(data, date_from, date_to, columns=["id"])
+    named = F.when(F.col("local_market_name").isNotNull(), F.col("id"))
+    per_order = order_rollup(
+        data.items("product_id", "local_market_name", "quantity").where(F.col("product_id").isNotNull()),
+        orders_in_range(data, date_from, date_to, columns=["id"]),
+        ["product_id"],
+        [
+            F.min_by("local_market_name", named).alias("lmn"), F.min(named).alias("lmn_id"),
+            F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty"),
+        ],
     )
     products = data.product.select(
         F.col("id").alias("product_id"), "part_number", "market_name", F.col("product_group").alias("catalogue_group")
     )
-    per_product = items.groupBy("product_id").agg(
-        any_non_null("local_market_name", "id").alias("local_market_name"),
-        F.count(F.lit(1)).alias("times_ordered"),
-        count_sum("quantity").alias("total_qty"),
+    per_product = per_order.groupBy("product_id").agg(
+        F.min_by("lmn", "lmn_id").alias("local_market_name"),
+        count_sum("lines").alias("times_ordered"),
+        count_sum("qty").alias("total_qty"),
     )
     joined = lookup(per_product, products, "product_id", how="inner", fixed_size=True)
     out = joined.select(
@@ -473,9 +481,14 @@ def items_by_group(spark: SparkSession, data_dir: str, date_from: DateLike = Non
     afterwards, so it stays apart from a literal ``N/A``.
     """
     data = OrderData(spark, data_dir)
-    items = items_of_orders(data.items("product_group", "quantity"), orders_in_range(data, date_from, date_to, columns=["id"]))
-    grouped = items.groupBy(F.col("product_group").alias("raw")).agg(
-        F.count(F.lit(1)).alias("total_items"), count_sum("quantity").alias("total_qty")
+    per_order = order_rollup(
+        data.items("product_group", "quantity"),
+        orders_in_range(data, date_from, date_to, columns=["id"]),
+        ["product_group"],
+        [F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty")],
+    )
+    grouped = per_order.groupBy(F.col("product_group").alias("raw")).agg(
+        count_sum("lines").alias("total_items"), count_sum("qty").alias("total_qty")
     )
     return grouped.orderBy(F.col("total_qty").desc(), F.col("raw").asc_nulls_last()).select(
         F.coalesce("raw", F.lit("N/A")).alias("product_group"), "total_items", "total_qty"
@@ -495,9 +508,11 @@ def item_error_ratio(spark: SparkSession, data_dir: str, date_from: DateLike = N
     """One row: lines with and without error, orders with lines, orders with an error line,
     and error lines per affected order (1 decimal, half up; null when none)."""
     data = OrderData(spark, data_dir)
-    items = items_of_orders(data.items("error_type_id"), orders_in_range(data, date_from, date_to, columns=["id"]))
-    per_order = items.groupBy("purchase_order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count("error_type_id").alias("errors")
+    per_order = order_rollup(
+        data.items("error_type_id"),
+        orders_in_range(data, date_from, date_to, columns=["id"]),
+        [],
+        [F.count(F.lit(1)).alias("lines"), F.count("error_type_id").alias("errors")],
     )
     totals = per_order.agg(
         count_sum("errors").alias("with_error"),
@@ -670,9 +685,9 @@ def value_trend(
             cities = data.city.where(F.col("name") == city).select(F.col("id").alias("city_id"))
             branches = branches.join(F.broadcast(cities), "city_id", "left_semi")
         orders = orders.join(branches.select("customer_id"), "customer_id", "left_semi")
-    items = items_of_orders(data.items("value_price_total"), orders, ["created_at"])
-    measures = items.groupBy(period_label("order_created_at", granularity).alias("period")).agg(
-        money_sum("value_price_total").alias("value")
+    per_order = order_rollup(data.items("value_price_total"), orders, [], [F.sum("value_price_total").alias("value")], ["created_at"])
+    measures = per_order.groupBy(period_label("order_created_at", granularity).alias("period")).agg(
+        money_sum("value").alias("value")
     )
     spine = period_spine(spark, date_from, date_to, granularity)
     filled = gap_fill(spine, measures, "period", {"value": 0})

@@ -19,7 +19,7 @@ from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import truncate_date
 from orderlens.operators.relational import count_sum, lookup, money_sum
 from orderlens.operators.stats import exact_median
-from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, orders_in_range, orders_with_totals
+from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.session import work_dir
 from orderlens.tables import OrderData
 
@@ -133,10 +133,13 @@ def item_error_reasons(spark: SparkSession, data_dir: str, date_from: DateLike =
     """
     data = OrderData(spark, data_dir)
     orders = orders_in_range(data, date_from, date_to, True, ["id", "customer_id"])
-    errors = items_of_orders(data.items("error_type_id").where(F.col("error_type_id").isNotNull()), orders, ["customer_id"])
-    per_order = errors.groupBy(F.col("order_customer_id").alias("customer_id"), "error_type_id", "purchase_order_id").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    per_order = order_rollup(
+        data.items("error_type_id").where(F.col("error_type_id").isNotNull()),
+        orders,
+        ["error_type_id"],
+        [F.count(F.lit(1)).alias("lines")],
+        ["customer_id"],
+    ).withColumnRenamed("order_customer_id", "customer_id")
     grouped = per_order.groupingSets([["customer_id", "error_type_id"], ["error_type_id"]], "customer_id", "error_type_id").agg(
         (F.grouping("customer_id") == 1).alias("overall"),
         F.sum("lines").alias("lines"),
@@ -167,15 +170,21 @@ def unmapped_items(spark: SparkSession, data_dir: str, date_from: DateLike = Non
     and the value of the unmapped lines."""
     data = OrderData(spark, data_dir)
     orders = orders_in_range(data, date_from, date_to, True, ["id", "created_at"])
-    items = items_of_orders(data.items("product_id", "accessory_id", "value_price_total"), orders, ["created_at"])
     known = data.product.select(F.col("id").alias("product_id"), F.lit(True).alias("known"))
-    lines = lookup(items, known, "product_id", fixed_size=True)
-    unmapped = F.col("known").isNull()
-    return lines.groupBy(F.date_format("order_created_at", "yyyy-MM").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(unmapped).alias("no_product"),
-        F.count_if(F.col("accessory_id").isNull()).alias("no_accessory"),
-        money_sum(F.when(unmapped, F.col("value_price_total"))).alias("no_product_value"),
+    lines = lookup(data.items("product_id", "accessory_id", "value_price_total"), known, "product_id", fixed_size=True)
+    flagged = lines.select(
+        "purchase_order_id", "value_price_total",
+        F.col("known").isNull().alias("unmapped"), F.col("accessory_id").isNull().alias("no_acc"),
+    )
+    per_order = order_rollup(
+        flagged, orders, ["unmapped", "no_acc"],
+        [F.count(F.lit(1)).alias("lines"), F.sum("value_price_total").alias("value")], ["created_at"],
+    )
+    return per_order.groupBy(F.date_format("order_created_at", "yyyy-MM").alias("month")).agg(
+        count_sum("lines").alias("lines"),
+        count_sum(F.when(F.col("unmapped"), F.col("lines"))).alias("no_product"),
+        count_sum(F.when(F.col("no_acc"), F.col("lines"))).alias("no_accessory"),
+        money_sum(F.when(F.col("unmapped"), F.col("value"))).alias("no_product_value"),
     )
 
 
@@ -637,11 +646,14 @@ def measures_by_dimensions(
             "value": money_sum("value"),
         }
     else:
-        items = (
-            data.items().withColumnRenamed("status", "item_status").withColumnRenamed("created_at", "item_created_at")
+        # Lines are rolled up per (order, product, item status, error type)
+        # before they meet the orders and the catalogues.
+        items = data.items("product_id", "status", "error_type_id", "quantity", "value_price_total")
+        per_order = items.groupBy("purchase_order_id", "product_id", F.col("status").alias("item_status"), "error_type_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("value_price_total").alias("value")
         )
-        order_side = orders.select(F.col("id").alias("purchase_order_id"), *[c for c in orders.columns if c != "id" and c not in items.columns])
-        rows = items.join(order_side, "purchase_order_id")
+        order_side = orders.select(F.col("id").alias("purchase_order_id"), *[c for c in orders.columns if c != "id" and c not in per_order.columns])
+        rows = per_order.join(order_side, "purchase_order_id")
         if {"product_group", "ram", "rom", "origin"} & set(dimensions):
             products = data.product.select(F.col("id").alias("product_id"), F.col("product_group").alias("catalogue_group"), "ram", "rom", "origin")
             rows = lookup(rows, products, "product_id", fixed_size=True)
@@ -650,13 +662,22 @@ def measures_by_dimensions(
             rows = lookup(rows, types, "error_type_id", fixed_size=True)
         aggs = {
             "orders": F.count_distinct("purchase_order_id"),
-            "lines": F.count(F.lit(1)),
-            "units": count_sum("quantity"),
-            "value": money_sum("value_price_total"),
+            "lines": count_sum("lines"),
+            "units": count_sum("units"),
+            "value": money_sum("value"),
         }
     return rows.groupBy(*keys).agg(*[aggs[m].alias(m) for m in measures])
 
 
+MEASURES_BY_PRODUCT_GROUP_SQL = """
+WITH it AS (SELECT DISTINCT * FROM order_item)
+SELECT strftime(o.created_at, '%Y-%m') AS month, p.product_group, it.status AS item_status,
+       COUNT(DISTINCT o.id) AS orders, COUNT(*) AS lines, CAST(COALESCE(SUM(it.quantity), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(it.value_price_total), 0) AS DECIMAL(20,2)) AS value
+FROM it JOIN purchase_order o ON o.id = it.purchase_order_id LEFT JOIN product p ON p.id = it.product_id
+GROUP BY 1, 2, 3
+"""
+
 MEASURES_BY_DIMENSIONS_SQL = """
 WITH it AS (SELECT DISTINCT * FROM order_item),
 per_order AS (

@@ -152,10 +152,10 @@ def unique_items(items: DataFrame, columns=()) -> DataFrame:
 
     Copies are equal in every column, so the distinct rows of any projection
     that keeps ``id`` are exactly the distinct lines. Projecting first keeps
-    the Parquet scan pruned, and ``distinct`` groups on the projected columns
-    in a hash aggregate (no per-column ``first`` buffers, no sort).
-    Hash-partitioning by the order key lets the de-duplication, every
-    per-order aggregate and the join to the orders share one shuffle.
+    the Parquet scan pruned, and ``distinct`` is a hash aggregate on the
+    projected columns: each task first drops the copies it holds (however
+    many copies one line has), and the shuffle hashes whole lines, so an
+    order with a huge number of lines is spread over many tasks.
     """
     keep = _with_keys(items.columns, ["purchase_order_id", "id"], columns)
-    return items.select(*keep).repartition("purchase_order_id").distinct()
+    return items.select(*keep).distinct()

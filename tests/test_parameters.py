@@ -102,3 +102,11 @@ def test_list_filters_and_search(spark, data_root):
              WHERE it.status = 'PROCESSED' AND it.product_group ILIKE '%n/a%'
              ORDER BY o.created_at DESC, it.item_number NULLS LAST, it.id LIMIT 50"""
     assert_same(got, duck_rows(con, sql), ordered=True)
+
+
+def test_measures_at_item_grain(spark, data_root):
+    from orderlens.plans import reports as r
+
+    data_dir = f"{data_root}/odd"
+    got = spark_rows(r.measures_by_dimensions(spark, data_dir, ("month", "product_group", "item_status")))
+    assert_same(got, duck_rows(duck(data_dir), r.MEASURES_BY_PRODUCT_GROUP_SQL))

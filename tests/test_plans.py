@@ -37,9 +37,13 @@ def test_no_row_at_a_time_python_or_sorted_dedupe(spark, data_root, query):
     assert "SortAggregate" not in text
 
 
-def test_items_shuffle_once_for_dedupe_and_per_order_totals(spark, data_root):
+def test_items_are_reduced_before_every_shuffle(spark, data_root):
+    # copies are dropped and lines summed per order on each task before any exchange
     text = plan(r.order_kpis(spark, f"{data_root}/sf0.01"))
-    assert len(re.findall(r"Exchange hashpartitioning\(purchase_order_id", text)) == 1
+    assert "REPARTITION_BY_COL" not in text
+    line_dedupe = re.findall(r"HashAggregate\(keys=\[[^\]]*purchase_order_id[^\]]*\], functions=\[\]", text)
+    assert len(line_dedupe) >= 2
+    assert re.search(r"HashAggregate\(keys=\[purchase_order_id#\d+L\], functions=\[partial_sum", text)
 
 
 def test_hot_monitor_is_split_across_tasks(spark, data_root):
