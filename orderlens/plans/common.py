@@ -10,8 +10,13 @@ from orderlens.operators.relational import count_sum, money_sum
 from orderlens.tables import OrderData
 
 
-# Item columns that ``item_totals_per_order`` needs.
-ITEM_TOTAL_COLUMNS = ("error_type_id", "quantity", "value_price_total")
+# Item columns behind each per-order measure; callers read only the ones they use.
+MEASURE_COLUMNS = {"lines": (), "error_lines": ("error_type_id",), "units": ("quantity",), "value": ("value_price_total",)}
+
+
+def item_columns(*measures: str) -> tuple[str, ...]:
+    """The item columns needed for ``measures`` (``lines``, ``error_lines``, ``units``, ``value``)."""
+    return tuple(c for m in measures for c in MEASURE_COLUMNS[m])
 
 
 def orders_in_range(
@@ -50,12 +55,15 @@ def item_totals_per_order(items: DataFrame, keys: list[str] | None = None) -> Da
     very many lines becomes one partial row per task, and later order-level
     joins see one row per order instead of fanning out to lines.
     """
-    return items.groupBy("purchase_order_id", *(keys or [])).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("error_type_id").alias("error_lines"),
-        count_sum("quantity").alias("units"),
-        money_sum("value_price_total").alias("value"),
-    )
+    present = set(items.columns)
+    measures = [F.count(F.lit(1)).alias("lines")]
+    if "error_type_id" in present:
+        measures.append(F.count("error_type_id").alias("error_lines"))
+    if "quantity" in present:
+        measures.append(count_sum("quantity").alias("units"))
+    if "value_price_total" in present:
+        measures.append(money_sum("value_price_total").alias("value"))
+    return items.groupBy("purchase_order_id", *(keys or [])).agg(*measures)
 
 
 def order_rollup(items: DataFrame, orders: DataFrame, keys: list[str], measures: list, order_columns: list[str] | None = None) -> DataFrame:
@@ -69,13 +77,15 @@ def order_rollup(items: DataFrame, orders: DataFrame, keys: list[str], measures:
 
 
 def orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders with their item totals attached (zeros for orders without items)."""
+    """Orders with their item totals attached (zeros for orders without items).
+
+    Only the measures whose columns ``items`` carries are computed (see
+    ``item_columns``), so the item scan and its de-duplication stay narrow.
+    """
     totals = item_totals_per_order(items).withColumnRenamed("purchase_order_id", "id")
     joined = orders.join(totals, "id", "left")
+    kinds = {"lines": "bigint", "error_lines": "bigint", "units": "bigint", "value": "decimal(20,2)"}
     return joined.select(
         *orders.columns,
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("error_lines", F.lit(0)).cast("bigint").alias("error_lines"),
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("value", F.lit(0)).cast("decimal(20,2)").alias("value"),
+        *[F.coalesce(m, F.lit(0)).cast(kind).alias(m) for m, kind in kinds.items() if m in totals.columns],
     )

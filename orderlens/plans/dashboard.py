@@ -24,7 +24,7 @@ from orderlens.operators.relational import (
     paginate,
     search_condition,
 )
-from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, order_rollup, orders_in_range, orders_with_totals
+from orderlens.plans.common import item_columns, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.tables import OrderData
 
 # ------------------------------------------------------------------ orders
@@ -117,7 +117,7 @@ def _company_measures(orders: DataFrame, data: OrderData) -> DataFrame:
     branches = data.customer_branch.select(
         F.col("id").alias("customer_id"), F.col("name").alias("branch_name"), F.col("cnpj").alias("branch_cnpj")
     )
-    with_totals = orders_with_totals(orders.select("id", "customer_id", "status"), data.items(*ITEM_TOTAL_COLUMNS))
+    with_totals = orders_with_totals(orders.select("id", "customer_id", "status"), data.items(*item_columns("units", "value")))
     joined = with_totals.join(branches, "customer_id", "inner")
     rejected = F.col("status") == "REJECTED"
     return joined.select(
@@ -260,7 +260,9 @@ def orders_by_dimension(
     if group_by == "city":
         cities = data.city.select(F.col("id").alias("city_id"), F.col("name").alias("city"))
         branches = lookup(branches, cities, "city_id", fixed_size=True)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, columns=["id", "customer_id"]), data.items(*ITEM_TOTAL_COLUMNS))
+    orders = orders_with_totals(
+        orders_in_range(data, date_from, date_to, columns=["id", "customer_id"]), data.items(*item_columns("units", "value"))
+    )
     grouped = (
         orders.join(branches, "customer_id", "inner")
         .groupBy(F.col(group_by).alias("raw"))
@@ -542,7 +544,7 @@ FROM it JOIN purchase_order o ON o.id = it.purchase_order_id
 def company_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time item value per company (digits-only tax id root), including companies without orders."""
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(data.purchase_order.select("id", "customer_id"), data.items(*ITEM_TOTAL_COLUMNS))
+    orders = orders_with_totals(data.purchase_order.select("id", "customer_id"), data.items(*item_columns("value")))
     per_customer = orders.groupBy("customer_id").agg(money_sum("value").alias("value"))
     branches = data.customer_branch.select(
         F.col("id").alias("customer_id"), "name", tax_id_root("cnpj", digits_only=True).alias("cnpj_root")

@@ -19,7 +19,7 @@ from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import truncate_date
 from orderlens.operators.relational import count_sum, lookup, money_sum
 from orderlens.operators.stats import exact_median
-from orderlens.plans.common import ITEM_TOTAL_COLUMNS, items_of_orders, order_rollup, orders_in_range, orders_with_totals
+from orderlens.plans.common import item_columns, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.session import work_dir
 from orderlens.tables import OrderData
 
@@ -35,7 +35,9 @@ def order_kpis(
 ) -> DataFrame:
     """Orders, approved, inconsistent, approval rate (%), units and value in the window."""
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "status"]), data.items(*ITEM_TOTAL_COLUMNS))
+    orders = orders_with_totals(
+        orders_in_range(data, date_from, date_to, True, ["id", "status"]), data.items(*item_columns("units", "value"))
+    )
     totals = orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("status").isin(list(approved))).alias("approved_orders"),
@@ -96,7 +98,9 @@ def value_distribution(
     if by not in ("channel", "state", "regional"):
         raise ValueError("by must be channel, state or regional")
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "customer_id"]), data.items(*ITEM_TOTAL_COLUMNS))
+    orders = orders_with_totals(
+        orders_in_range(data, date_from, date_to, True, ["id", "customer_id"]), data.items(*item_columns("value"))
+    )
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), F.col(by).alias("channel"))
     per_channel = lookup(orders, branches, "customer_id").groupBy("channel").agg(
         F.count(F.lit(1)).alias("orders"), money_sum("value").alias("total_value")
@@ -206,7 +210,9 @@ def daily_status_report(spark: SparkSession, data_dir: str, date_from: DateLike
     3 grand total. Approved value counts orders in APPROVED or PROCESSED.
     """
     data = OrderData(spark, data_dir)
-    orders = orders_with_totals(orders_in_range(data, date_from, date_to, True, ["id", "status", "created_at"]), data.items(*ITEM_TOTAL_COLUMNS))
+    orders = orders_with_totals(
+        orders_in_range(data, date_from, date_to, True, ["id", "status", "created_at"]), data.items(*item_columns("lines", "value"))
+    )
     approved = F.col("status").isin("APPROVED", "PROCESSED")
     cube = orders.withColumn("day", F.to_date("created_at")).cube("day", "status").agg(
         F.grouping("day").alias("g_day"),
@@ -264,7 +270,9 @@ def _monthly_channel_values(data: OrderData, date_from: DateLike, date_to: DateL
         span = data.order_span()
         lo, hi = lo or span[0], hi or span[1]
     labels = month_labels(lo, hi)
-    orders = orders_with_totals(orders_in_range(data, lo, hi, True, ["id", "customer_id", "created_at"]), data.items(*ITEM_TOTAL_COLUMNS))
+    orders = orders_with_totals(
+        orders_in_range(data, lo, hi, True, ["id", "customer_id", "created_at"]), data.items(*item_columns("value"))
+    )
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel")
     monthly = (
         lookup(orders, branches, "customer_id")
@@ -638,7 +646,7 @@ def measures_by_dimensions(
     item_grain = any(d in ITEM_DIMENSIONS for d in dimensions)
     keys = [(ORDER_DIMENSIONS.get(d) or ITEM_DIMENSIONS[d])().alias(d) for d in dimensions]
     if not item_grain:
-        rows = orders_with_totals(orders, data.items(*ITEM_TOTAL_COLUMNS))
+        rows = orders_with_totals(orders, data.items(*item_columns("lines", "units", "value")))
         aggs = {
             "orders": F.count(F.lit(1)),
             "lines": count_sum("lines"),
