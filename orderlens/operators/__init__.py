@@ -13,13 +13,18 @@ from orderlens.operators.relational import (
     lookup,
     money_sum,
     paginate,
+    project_columns,
     search_condition,
     union_all,
+    without_match,
 )
+from orderlens.operators.sequence import previous_max, previous_non_null
+from orderlens.operators.stats import exact_median
 
 __all__ = [
     "any_non_null",
     "count_sum",
+    "exact_median",
     "filter_membership",
     "filter_optional_equals",
     "filter_search",
@@ -31,7 +36,11 @@ __all__ = [
     "money_sum",
     "paginate",
     "period_spine",
+    "previous_max",
+    "previous_non_null",
+    "project_columns",
     "search_condition",
     "truncate_date",
     "union_all",
+    "without_match",
 ]

@@ -8,8 +8,6 @@ joining it to a per-period aggregate is a small join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +62,3 @@ def gap_fill(
         else:
             cols.append(measures[c])
     return joined.select(*cols)
-
-
-def day_list(date_from: dt.date, date_to: dt.date) -> Sequence[dt.date]:
-    """Python list of days in ``[from, to]`` (for tests and small parameter tables)."""
-    return [date_from + dt.timedelta(days=i) for i in range((date_to - date_from).days + 1)]

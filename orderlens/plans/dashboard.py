@@ -16,7 +16,6 @@ from orderlens.functions.dates import DateLike, auto_granularity, period_label
 from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import gap_fill, period_spine
 from orderlens.operators.relational import (
-    any_non_null,
     count_sum,
     filter_optional_equals,
     lookup,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.plans import dashboard as d
 from orderlens.plans import monitors as m
