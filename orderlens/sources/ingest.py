@@ -35,6 +35,7 @@ def ingest_orders(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = 1,
+    source: str | None = None,
 ) -> DataFrame:
     """Load ``purchase_order`` files into a clean order table partitioned by month.
 
@@ -44,10 +45,11 @@ def ingest_orders(
     so a restart from the checkpoint neither loses nor repeats a batch.
     The clean table keeps one row per id (latest ``updated_at``, null
     oldest) and is rewritten from the staged batches, partitioned by month.
-    Returns the clean table.
+    ``source`` overrides the folder (or file) the stream watches. Returns
+    the clean table.
     """
     out_dir = out_dir or work_dir(spark, "ingest_orders")
-    source = f"{data_dir.rstrip('/')}/purchase_order.parquet"
+    source = source or f"{data_dir.rstrip('/')}/purchase_order.parquet"
     from orderlens.streaming import file_stream
 
     reader, path = file_stream(spark, source, SCHEMAS["purchase_order"], files_per_batch)

@@ -156,3 +156,24 @@ def test_json_payload_rows(spark):
     )
     got = sorted((r["k"], r["id"], r["name"]) for r in records.json_payload_rows(df, "payload", "id bigint, name string").collect())
     assert got == [(1, 1, "a"), (1, 2, "b"), (2, 3, "c")]
+
+
+def test_ingest_orders_resumes_over_new_files(spark, data_root, tmp_path):
+    import os
+    import shutil
+
+    from tests.test_streaming import split_table
+
+    data_dir = f"{data_root}/odd"
+    files = split_table(f"{data_dir}/purchase_order.parquet", str(tmp_path / "parts"), 3)
+    source = str(tmp_path / "incoming")
+    os.makedirs(source)
+    shutil.copy2(files[0], source)
+    out = str(tmp_path / "ingest")
+    first = ingest.ingest_orders(spark, data_dir, out, source=source).count()
+    for f in files[1:]:
+        shutil.copy2(f, source)
+    resumed = ingest.ingest_orders(spark, data_dir, out, source=source)
+    assert 0 < first < resumed.count()
+    assert sorted(spark.read.parquet(f"{out}/staged").select("batch").distinct().toPandas()["batch"]) == [0, 1, 2]
+    assert_same(spark_rows(resumed), duck_rows(duck(data_dir), ingest.INGEST_ORDERS_SQL))
