@@ -29,8 +29,13 @@ def previous_non_null(df: DataFrame, key: str, order: Sequence[str], value: Colu
     )
     chunks = scanned.where("__chunk_end").select(key, "__chunk", F.col("__upto").alias("__chunk_last"))
     carry_w = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.select(key, "__chunk", F.last("__chunk_last", ignorenulls=True).over(carry_w).alias("__carry"))
-    joined = scanned.join(carry, [key, "__chunk"], "left")
+    carry = chunks.select(
+        F.col(key).alias("__carry_key"), F.col("__chunk").alias("__carry_chunk"),
+        F.last("__chunk_last", ignorenulls=True).over(carry_w).alias("__carry"),
+    )
+    # Null-safe on the key: rows without a key form a group of their own.
+    match = scanned[key].eqNullSafe(carry["__carry_key"]) & (scanned["__chunk"] == carry["__carry_chunk"])
+    joined = scanned.join(carry, match, "left").drop("__carry_key", "__carry_chunk")
     return joined.withColumn(out, F.coalesce("__local", "__carry")).drop(
         "__val", "__chunk", "__local", "__upto", "__chunk_end", "__carry"
     )

@@ -40,5 +40,7 @@ def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
             )
         ).alias("rank"),
     )
-    middle = ranked.join(targets, ["k", "rank"], "inner")
+    # Ranks are unique across the table, so the rank alone finds a middle row
+    # (and a null group key needs no special match).
+    middle = ranked.select("rank", "v").join(targets, "rank", "inner")
     return middle.groupBy("k").agg(F.avg("v").alias("median")).withColumnRenamed("k", key)
