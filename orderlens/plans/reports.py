@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import DateLike, as_date, elapsed_days, iso_week_label, period_label
 from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import truncate_date
-from orderlens.operators.relational import count_sum, lookup, money_sum
+from orderlens.operators.relational import count_sum, join_null_safe, lookup, money_sum
 from orderlens.operators.stats import exact_median
 from orderlens.plans.common import item_columns, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.session import work_dir
@@ -379,24 +379,41 @@ FROM it, w WHERE it.delivery_week IS NOT NULL AND it.delivery_week < w.current_w
 # ------------------------------------------------------------------ approximate summaries
 
 
-def approx_customers_by_period(spark: SparkSession, data_dir: str, relative_error: float = 0.005) -> DataFrame:
-    """Orders (exact) and distinct customers (HyperLogLog++) per creation month and channel.
-
-    The sketch merges across tasks, so distinct customers are estimated
-    without shuffling the customer ids. With the default relative error the
-    sketch has 2^16 registers: small counts are recovered by linear
-    counting, and large ones lie within a few tenths of a percent.
+def approx_customers_by_period(
+    spark: SparkSession,
+    data_dir: str,
+    relative_error: float = 0.005,
+    exact_below: int = 20,
+) -> DataFrame:
+    """Orders (exact) and distinct customers per creation month and channel.
+
+    Distinct customers come from a HyperLogLog++ sketch that merges across
+    tasks, so customer ids are never shuffled for the large groups; with the
+    default error the sketch has 2^16 registers and large counts lie within
+    a few tenths of a percent. Groups whose estimate is at most
+    ``exact_below`` are recounted exactly from their distinct (group,
+    customer) pairs, which are few by construction, so small counts are
+    always exact.
     """
     data = OrderData(spark, data_dir)
-    orders = data.purchase_order.select("customer_id", "created_at")
+    orders = data.purchase_order.select("customer_id", F.date_format("created_at", "yyyy-MM").alias("month"))
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel")
-    return (
-        lookup(orders, branches, "customer_id")
-        .groupBy(F.date_format("created_at", "yyyy-MM").alias("month"), "channel")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("customer_id", relative_error).alias("customers"),
-        )
+    rows = lookup(orders, branches, "customer_id")
+    grouped = rows.groupBy("month", "channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.approx_count_distinct("customer_id", relative_error).alias("estimate"),
+    )
+    small = grouped.where(F.col("estimate") <= exact_below).select("month", "channel")
+    # Only rows of small groups are kept before the pairs are de-duplicated
+    # (map-side first), so this recount never touches the large groups.
+    in_small = join_null_safe(rows.where(F.col("customer_id").isNotNull()), small, ["month", "channel"], how="left_semi")
+    exact = (
+        in_small.select("month", "channel", "customer_id").distinct()
+        .groupBy("month", "channel")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return join_null_safe(grouped, exact, ["month", "channel"], how="left").select(
+        "month", "channel", "orders", F.coalesce("exact", "estimate").alias("customers")
     )
 
 
