@@ -60,3 +60,67 @@ def test_previous_max_matches_running_max(spark, values):
         expected[(f, r)] = top
         top = v if top is None else max(top, v)
     assert got == expected
+
+
+@SETTINGS
+@given(
+    start=st.dates(min_value=__import__("datetime").date(2020, 1, 1), max_value=__import__("datetime").date(2030, 12, 31)),
+    days=st.integers(0, 400),
+    grain=st.sampled_from(["day", "week", "month", "year"]),
+)
+def test_period_spine_matches_python(spark, start, days, grain):
+    import datetime as dt
+
+    from orderlens.operators.calendar import period_spine, truncate_date
+
+    end = start + dt.timedelta(days=days)
+    got = [r["period"] for r in period_spine(spark, start, end, grain).orderBy("period_start").collect()]
+    fmt = {"day": "%Y-%m-%d", "week": "%Y-%m-%d", "month": "%Y-%m", "year": "%Y"}[grain]
+    expected, d = [], start
+    while d <= end:
+        label = truncate_date(d, grain).strftime(fmt)
+        if not expected or expected[-1] != label:
+            expected.append(label)
+        d += dt.timedelta(days=1)
+    assert got == expected
+
+
+@SETTINGS
+@given(days=st.lists(st.dates(), min_size=1, max_size=40))
+def test_iso_week_label_matches_isocalendar(spark, days):
+    from orderlens.functions.dates import iso_week_label
+
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r[0] for r in df.select(iso_week_label("d")).collect()]
+    assert got == [f"{d.isocalendar()[0]}-{d.isocalendar()[1]:02d}" for d in days]
+
+
+@SETTINGS
+@given(ids=st.lists(st.text(alphabet="0123456789./- ", max_size=20), min_size=1, max_size=40))
+def test_tax_id_roots_match_python(spark, ids):
+    import re
+
+    from orderlens.functions.text import tax_id_root
+
+    df = spark.createDataFrame([(x,) for x in ids], "c string")
+    got = [tuple(r) for r in df.select(tax_id_root("c"), tax_id_root("c", digits_only=True)).collect()]
+    expected = [((x[:8] if x != "" else None), (re.sub(r"[^0-9]", "", x)[:8] or None)) for x in ids]
+    assert got == expected
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.integers(-10**9, 10**9).map(float), st.floats(-1e9, 1e9, allow_nan=False)), min_size=1, max_size=40))
+def test_number_text_whole_and_two_places(spark, values):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlens.functions.text import number_text
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(number_text("v")).collect()]
+    for v, text in zip(values, got):
+        if v == int(v):
+            assert text == str(int(v))
+        else:
+            rounded = Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert Decimal(text) == rounded
+            assert "." not in text or not text.endswith("0")
