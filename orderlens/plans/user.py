@@ -7,10 +7,12 @@ batch (``mapInPandas``) on the executors, never on the driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from orderlens.operators.relational import money_sum
 from orderlens.plans.common import item_columns, orders_in_range, orders_with_totals
 from orderlens.tables import OrderData
 
+# Pandas functions defined here run in executor Python workers; shipping them
+# by value lets them run where this package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ReportFunction = Callable[[OrderData, "dt.date | None", "dt.date | None"], DataFrame]
 
 
