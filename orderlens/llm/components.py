@@ -18,15 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark, folder = edges.sparkSession, work_dir(edges.sparkSession, "components")
     current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    seen, turn = None, 0
+    turn = 0
     while True:
         path = f"{folder}/{turn}"
         current.write.parquet(path)
-        current = spark.read.schema("a long, b long").parquet(path)
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if tuple(state) == seen:
+        current, turn = spark.read.schema("a long, b long").parquet(path), turn + 1
+        roles = current.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(current.select("b", F.lit(0), F.lit(1)))
+        # Done when every node hangs on one smaller node that itself hangs on none.
+        if roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             break
-        seen, turn = tuple(state), turn + 1
         current = _small_star(_large_star(current))
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LANE = 512
 SYMBOLS = 64
@@ -161,7 +162,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     added = ["lang_pred", "score", "bits_per_letter"]
     kept = docs.drop(*added)
-    schema = ", ".join([f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema] + ["lang_pred string, score double, bits_per_letter double"])
+    types = (T.StringType(), T.DoubleType(), T.DoubleType())
+    schema = T.StructType([*kept.schema, *[T.StructField(n, t) for n, t in zip(added, types)]])
     at, shared = kept.columns.index("text"), docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

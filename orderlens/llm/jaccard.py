@@ -43,8 +43,7 @@ SETS_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "set_i
 
 def set_digest(shingles: np.ndarray) -> int:
     """A signed 64-bit name of a shingle set."""
-    h = np.uint64(len(shingles)) + np.sum(shingles * np.uint64(0x9FB21C651E98DF25) ^ (shingles >> np.uint64(29)))
-    return int(np.int64(h))
+    return int(np.sum(shingles * np.uint64(0x9FB21C651E98DF25) ^ (shingles >> np.uint64(29))).astype(np.int64))
 
 
 def summarise(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

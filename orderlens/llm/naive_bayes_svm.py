@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.llm.texts import WordHasher, text_slices
 
@@ -131,7 +132,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     columns stay, but for earlier ones named score or predicted, which are replaced.
     """
     kept = docs.drop("score", "predicted")
-    schema = ", ".join([f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema] + ["score double", "predicted int"])
+    schema = T.StructType([*kept.schema, T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
     at = kept.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

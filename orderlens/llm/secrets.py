@@ -75,12 +75,13 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), scope: in
     base holds the direct spans, spans also the weak ones that complete a direct
     span at most ``scope`` code points away and overlap none. Both are sorted by
     start, then in the order of the kinds. Null and empty texts have none;
-    repeated rows are searched each; other columns are ignored.
+    repeated rows are searched each; columns outside ``keep`` are ignored, and
+    earlier ones named base or spans are replaced.
     """
-    spark = docs.sparkSession
+    spark, keep = docs.sparkSession, tuple(c for c in keep if c not in ("base", "spans"))
     text = F.coalesce("text", F.lit(""))
     found = docs.select(
-        *keep,
+        F.struct(*keep).alias("row"),
         F.xxhash64("doc_id", "text").alias("text_key"),
         F.sort_array(F.concat(*[spans_of(text, p, i) for i, p in enumerate(direct)])).alias("base"),
         F.concat(F.array().cast(SPAN), *[spans_of(text, p, len(direct) + i) for i, p in enumerate(weak)]).alias("candidates"),
@@ -108,7 +109,7 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), scope: in
     joined = found.where(F.size("candidates") > 0).join(linked, "text_key", "left").withColumn(
         "spans", F.sort_array(F.concat("base", F.coalesce("linked", F.array().cast(SPAN))))
     )
-    return alone.select(*keep, "base", "spans").unionByName(joined.select(*keep, "base", "spans"))
+    return alone.unionByName(joined, allowMissingColumns=True).select("row.*", "base", "spans")
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:

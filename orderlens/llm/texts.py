@@ -105,7 +105,7 @@ def shingle_sets(texts: pa.Array, width: int, hasher: WordHasher) -> Iterator[np
             elif hi > lo:
                 short = np.array([hi - lo], np.uint64)
                 for k in range(hi - lo):
-                    short += words[lo + k] * factors[k]
+                    short += words[lo + k : lo + k + 1] * factors[k]
                 yield mix(short)
             else:
                 yield np.empty(0, np.uint64)
