@@ -1,14 +1,16 @@
 """Near copies of texts: a Jaccard join on word shingles over count-vector R-trees.
 
 1. Every text becomes its set of shingle hashes; equal sets become one class.
-2. Classes that could link are brought together: sets that are similar enough
-   share a shingle among their rarest few (prefix filter), so the classes that
-   hold such a shingle form one candidate family. No link can be lost here.
-3. Per family, shingles are hashed into groups. The group counts of a set are a
-   point; an R-tree over these points bounds the overlap with all sets below a
-   node by the summed coordinate minima. Pairs that survive are verified on
-   their whole sets.
-4. The links' connected components give each document its group of copies.
+   Shingles are hashed into groups, and the number in each group makes the set a
+   point.
+2. Sets that are similar enough share a shingle among their rarest few (prefix
+   filter), so sets meet by these shingles. No link can be lost here. Shingles
+   that gather the same sets are looked at once.
+3. Where sets meet, an R-tree over their points finds the pairs that could
+   link: the summed coordinate minima bound the overlap, for single sets and
+   for all sets below a node. Sets that such pairs connect form a family.
+4. Per family, pairs are verified on their whole sets.
+5. The links' connected components give each document its group of copies.
 
 Frequent passages would make huge families if their shingles were chosen as
 rare ones. Each task therefore reports shingles that it sees repeatedly, and
@@ -32,13 +34,14 @@ from orderlens.session import work_dir
 CELL_BITS = 20
 FREQUENT = 16
 COUNTED_AT_ONCE = 4_000_000
-GROUPS = 64
+GROUPS = 256
+FULL = 255
 LEAF = 16
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1_000_000
 
-SETS = "doc_id long, n_shingles long, set_id long, cell long, hits long"
-SETS_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "set_id", "cell", "hits")])
+SETS = "doc_id long, n_shingles long, set_id long, cell long, hits long, point binary"
+SETS_ARROW = pa.schema([*((c, pa.int64()) for c in ("doc_id", "n_shingles", "set_id", "cell", "hits")), ("point", pa.binary())])
 
 
 def set_digest(shingles: np.ndarray) -> int:
@@ -46,6 +49,12 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(np.sum(shingles * np.uint64(0x9FB21C651E98DF25) ^ (shingles >> np.uint64(29))).astype(np.int64))
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """Number of shingles in each group, one byte each; FULL stands for any number from there on."""
+    counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(counts, FULL).astype(np.uint8)
+
+
 def summarise(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document, and rows with the cells of shingles that this task saw at least three times."""
     hasher, held, size = WordHasher(), [], 0
@@ -54,12 +63,13 @@ def summarise(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         values, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.empty(0, np.uint64), np.empty(0, int))
         cells = (values[counts >= 3] >> np.uint64(64 - CELL_BITS)).astype(np.int64)
         blank = pa.nulls(len(cells), pa.int64())
-        return pa.RecordBatch.from_arrays([blank, blank, blank, pa.array(cells), pa.array(counts[counts >= 3])], schema=SETS_ARROW)
+        return pa.RecordBatch.from_arrays([blank, blank, blank, pa.array(cells), pa.array(counts[counts >= 3]), pa.nulls(len(cells), pa.binary())], schema=SETS_ARROW)
 
     for batch in batches:
-        n, names = [], []
+        n, names, points = [], [], []
         for shingles in shingle_sets(batch.column(1), width, hasher):
             n.append(len(shingles))
+            points.append(group_counts(shingles).tobytes())
             names.append(set_digest(shingles) if len(shingles) else None)
             held.append(shingles)
             size += len(shingles)
@@ -67,7 +77,7 @@ def summarise(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 yield frequent()
                 held, size = [], 0
         blank = pa.nulls(len(n), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), blank, blank], schema=SETS_ARROW)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), blank, blank, pa.array(points, pa.binary())], schema=SETS_ARROW)
     yield frequent()
 
 
@@ -87,77 +97,97 @@ def rare_shingles(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np
 
 
 class CountTree:
-    """An R-tree over the group counts of sets, for overlap queries.
+    """An R-tree over the points of sets, for overlap queries.
 
     ``order`` lists the sets as they lie in the leaves. Each level has, per
     node, the largest count of each group and the smallest set below it.
     """
 
-    def __init__(self, counts: np.ndarray) -> None:
-        self.order = np.concatenate(list(self._tiles(counts, np.arange(len(counts)))))
-        self.levels = [(counts[self.order], counts[self.order].sum(axis=1))]
+    def __init__(self, points: np.ndarray, sizes: np.ndarray) -> None:
+        points = np.where(points == FULL, 1 << 20, points.astype(np.int32))
+        self.order = np.concatenate(list(self._tiles(points, np.arange(len(points)))))
+        self.levels = [(points[self.order], sizes[self.order])]
         while len(self.levels[-1][0]) > 1:
             most, least = self.levels[-1]
             at = np.arange(0, len(most), LEAF)
             self.levels.append((np.maximum.reduceat(most, at), np.minimum.reduceat(least, at)))
 
-    def _tiles(self, counts: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    def _tiles(self, points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Halve the sets along the widest coordinate until a leaf holds them."""
         if len(rows) <= LEAF:
             yield rows
             return
-        axis = np.argmax(np.ptp(counts[rows], axis=0))
-        rows = rows[np.argsort(counts[rows, axis], kind="stable")]
+        axis = np.argmax(np.ptp(points[rows], axis=0))
+        rows = rows[np.argsort(points[rows, axis], kind="stable")]
         middle = -(-len(rows) // (2 * LEAF)) * LEAF
-        yield from self._tiles(counts, rows[:middle])
-        yield from self._tiles(counts, rows[middle:])
+        yield from self._tiles(points, rows[:middle])
+        yield from self._tiles(points, rows[middle:])
 
-    def search(self, point: np.ndarray, percent: int) -> np.ndarray:
-        """Places in ``order`` of all sets whose overlap bound allows the similarity."""
-        size, nodes = point.sum(), np.zeros(1, np.int64)
+    def search(self, place: int, percent: int) -> np.ndarray:
+        """Places in ``order`` of all sets that the overlap bound lets link with the set at ``place``."""
+        (points, sizes), nodes = self.levels[0], np.zeros(1, np.int64)
+        point, size = points[place], sizes[place]
         for k, (most, least) in enumerate(reversed(self.levels)):
             if k:
                 nodes = (nodes[:, None] * LEAF + np.arange(LEAF)).ravel()
                 nodes = nodes[nodes < len(most)]
-            bound = np.minimum(most[nodes], point).sum(axis=1)
+            bound = np.minimum(np.minimum(most[nodes], point).sum(axis=1), size)
             nodes = nodes[100 * bound >= percent * (size + least[nodes] - bound)]
         return nodes
 
 
-def spanning_links(sets: list[np.ndarray], side: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
-    """Links that connect exactly the sets which similarities of ``percent`` or more connect.
+def spanning_links(
+    points: np.ndarray, sizes: np.ndarray, percent: int, side: np.ndarray, sets: list[np.ndarray] | None = None
+) -> list[tuple[int, int]]:
+    """Pairs that connect exactly the sets which links connect; connected pairs need no further look.
 
-    With ``side``, only pairs across the two sides are looked at. Pairs that are
-    connected already need no verification.
+    Without ``sets``, every pair that the overlap bound allows counts as a link;
+    with them, pairs are verified. If there are two sides, only pairs across count.
     """
-    counts = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets])
-    tree = CountTree(counts)
-    order = tree.order
-    sizes = np.array([len(sets[i]) for i in order])
-    _, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    ends = np.cumsum(sizes)
-    begins = ends - sizes
-    marked = np.zeros(tokens.max() + 1, bool)
+    tree = CountTree(points, sizes)
+    order, across = tree.order, len(set(side.tolist())) > 1
+    if sets is not None:
+        lengths = sizes[order]
+        _, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+        begins = np.cumsum(lengths) - lengths
+        marked = np.zeros(tokens.max() + 1, bool)
     group, links = np.arange(len(order)), []
     for i in range(len(order)):
-        near = tree.search(counts[order[i]], percent)
+        near = tree.search(i, percent)
         near = near[(near > i) & (group[near] != group[i])]
-        if side is not None:
+        if across:
             near = near[side[order[near]] != side[order[i]]]
-        if not len(near):
-            continue
-        marked[tokens[begins[i] : ends[i]]] = True
-        starts = np.cumsum(sizes[near]) - sizes[near]
-        places = np.repeat(begins[near] - starts, sizes[near]) + np.arange(sizes[near].sum())
-        both = np.add.reduceat(marked[tokens[places]].astype(np.int64), starts)
-        marked[tokens[begins[i] : ends[i]]] = False
-        for j in near[100 * both >= percent * (sizes[i] + sizes[near] - both)]:
+        if len(near) and sets is not None:
+            own = tokens[begins[i] : begins[i] + lengths[i]]
+            starts = np.cumsum(lengths[near]) - lengths[near]
+            places = np.repeat(begins[near] - starts, lengths[near]) + np.arange(lengths[near].sum())
+            marked[own] = True
+            both = np.add.reduceat(marked[tokens[places]].astype(np.int64), starts)
+            marked[own] = False
+            near = near[100 * both >= percent * (lengths[i] + lengths[near] - both)]
+        for j in near:
             if group[j] != group[i]:
                 group[group == group[j]] = group[i]
                 links.append((int(order[i]), int(order[j])))
     return links
 
 
+def in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """Deal the sets (set_id, n) of each ``key`` to tasks of bounded size: ``low`` and ``high`` name a pair of blocks.
+
+    A small group is one block. In larger ones every block meets every other, each pair in a task of its own.
+    """
+    size = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    blocks = members.groupBy(key).agg(size.alias("blocks"))
+    dealt = members.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
+
+
+def as_links(names: list[int], found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([names[i] for i, _ in found], pa.int64()), "b": pa.array([names[j] for _, j in found], pa.int64())})
+
+
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id long, text string).
 
@@ -173,7 +203,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     docs.mapInArrow(lambda batches: summarise(batches, width), SETS).write.parquet(f"{folder}/sets")
     summary = spark.read.schema(SETS).parquet(f"{folder}/sets")
     classes = frequency_classes(spark, summary)
-    members = summary.where("doc_id is not null").select("doc_id", "n_shingles", "set_id")
+    members = summary.where("doc_id is not null").select("doc_id", "n_shingles", "set_id", "point")
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(), set()
@@ -189,32 +219,31 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     docs.select("text").mapInArrow(postings, "shingle long, set_id long").write.parquet(f"{folder}/postings")
     rare = spark.read.schema("shingle long, set_id long").parquet(f"{folder}/postings")
-    shared = rare.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last").drop("last")
-    families = connected_components(rare.join(shared, "shingle").where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
+    # Many shingles of a passage gather the same sets; one of them stands for all.
+    gathered = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("first"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("sum"))
+    meetings = gathered.where("n > 1").groupBy("n", "first", "sum").agg(F.min("shingle").alias("shingle")).select("shingle")
+    classes_of = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("point").alias("point"))
 
-    classes_of = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    placed = classes_of.join(families, F.col("set_id") == F.col("node")).select("doc_id", "set_id", "n", F.col("component").alias("family"))
-    blocks = placed.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    # A family of several blocks is searched block against block, each pair of blocks in a task of its own.
-    dealt = (
-        placed.join(blocks, "family")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("doc_id", "set_id", "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
+    def meet(table: pa.Table) -> pa.Table:
+        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, GROUPS)
+        return as_links(table["set_id"].to_pylist(), spanning_links(points, table["n"].to_numpy(), percent, table["block"].to_numpy()))
+
+    possible = in_blocks(rare.join(meetings, "shingle").distinct().join(classes_of.drop("doc_id"), "set_id"), "shingle").groupBy("shingle", "low", "high").applyInArrow(meet, "a long, b long")
+    families = connected_components(possible)
 
-    def link(table: pa.Table) -> pa.Table:
-        texts, names, blocks_of = table["text"].combine_chunks(), table["set_id"].to_pylist(), table["block"].to_pylist()
+    def verify(table: pa.Table) -> pa.Table:
         sets = {}
-        for shingles, name, block in zip(shingle_sets(texts, width, WordHasher()), names, blocks_of):
-            if len(shingles) and set_digest(shingles) == name:
+        for shingles, name, block in zip(shingle_sets(table["text"], width, WordHasher()), table["set_id"].to_pylist(), table["block"].to_pylist()):
+            if len(shingles) and set_digest(shingles) == name:  # another text may share a repeated doc_id
                 sets[name] = (shingles, block)
+        if len(sets) < 2:
+            return as_links([], [])
+        whole = [s for s, _ in sets.values()]
         side = np.array([block for _, block in sets.values()])
-        found = spanning_links([s for s, _ in sets.values()], side if len(set(side.tolist())) > 1 else None, percent) if len(sets) > 1 else []
-        keys = list(sets)
-        return pa.table({"a": pa.array([keys[i] for i, _ in found], pa.int64()), "b": pa.array([keys[j] for _, j in found], pa.int64())})
+        return as_links(list(sets), spanning_links(np.stack([group_counts(s) for s in whole]), np.array([len(s) for s in whole]), percent, side, whole))
 
-    links = docs.join(dealt, "doc_id").select("text", "set_id", "block", "family", "low", "high").groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
+    placed = classes_of.join(families, F.col("set_id") == F.col("node")).select("doc_id", "set_id", "n", F.col("component").alias("family"))
+    links = docs.join(in_blocks(placed, "family").drop("n"), "doc_id").groupBy("family", "low", "high").applyInArrow(verify, "a long, b long")
     groups = connected_components(links)
     named = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
