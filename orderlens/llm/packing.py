@@ -11,6 +11,7 @@ then looks up its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,12 @@ PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 RUNS = pa.schema([(c, pa.int64()) for c in ("length", "first", "last", "sequence_id", "offset")])
 
 
+def stem_and_mark(word: str) -> tuple[str, str]:
+    """A word and the full stop or comma after it, which are tokens apart; ASCII letters in lower case, as the vocabulary has them."""
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
+    return stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+
+
 def tokenize(docs: DataFrame, vocabulary: str, sequence_length: int, end_id: int = 0) -> DataFrame:
     """Pieces of at most ``sequence_length`` tokens: doc_id, piece, start, length and token_ids (little-endian 32-bit).
 
@@ -40,20 +47,28 @@ def tokenize(docs: DataFrame, vocabulary: str, sequence_length: int, end_id: int
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
+        tokenizer, known, stems = Tokenizer.from_str(definition.value), {}, {}
         tokenizer.no_truncation()
         tokenizer.no_padding()
+
+        def learn(words: set[str]) -> None:
+            split = {w: stem_and_mark(w) for w in words}
+            new = list({part for parts in split.values() for part in parts} - stems.keys())
+            for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+                stems[part] = array("I", found.ids).tobytes()
+            for w, (stem, mark) in split.items():
+                known[w] = stems[stem] + stems[mark]
+
         end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 texts = [(t.as_py() or "").replace("\n", " ").split(" ") for t in batch.column(1)]
-                new = list({w for words in texts for w in words if w not in known})
-                if len(known) + len(new) > CACHED_WORDS:
+                words_here = {w for words in texts for w in words}
+                if len(known) + len(words_here) > CACHED_WORDS:
                     known.clear()
-                    new = list({w for words in texts for w in words})
-                for word, ids in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    known[word] = np.array(ids.ids, "<u4").tobytes()
+                    stems.clear()
+                learn(words_here - known.keys())
                 rows = []
                 for doc_id, words in zip(batch.column(0).to_pylist(), texts):
                     ids = b"".join([known[w] for w in words]) + end
