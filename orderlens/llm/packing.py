@@ -10,27 +10,65 @@ then looks up its place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
-from array import array
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.byte_pairs import printable_bytes
 from orderlens.session import work_dir
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 BUCKETS = 64
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 RUNS = pa.schema([(c, pa.int64()) for c in ("length", "first", "last", "sequence_id", "offset")])
 
 
 def stem_and_mark(word: str) -> tuple[str, str]:
-    """A word and the full stop or comma after it, which are tokens apart; ASCII letters in lower case, as the vocabulary has them."""
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
-    return stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+    """A word and the full stop or comma after it, which are tokens apart.
+
+    A stem of letters is normalised as the vocabulary asks (composed, lower
+    case); anything else is left to the tokenizer whole. Capital sigma has two
+    lower-case forms, and the tokenizer's choice differs from Python's.
+    """
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
+    if not stem.isascii():
+        stem = unicodedata.normalize("NFC", stem)
+    lower = stem.lower()
+    return (lower, mark) if lower.isalpha() and stem.isalpha() and "\u03a3" not in stem else (word, "")
+
+
+class StemEncoder:
+    """Token ids of lower-case letter runs, by the fast merge loop of tiktoken.
+
+    That library merges any neighbours whose union has a rank, lowest first. The
+    end-of-word sign becomes a line feed, which joins the last byte before any
+    other merge.
+    """
+
+    def __init__(self, definition: dict) -> None:
+        vocabulary, codes = definition["model"]["vocab"], printable_bytes()
+        merges = ("".join(m if isinstance(m, list) else m.split(" ")) for m in definition["model"]["merges"])
+        tokens = [*(c + "</w>" for c in codes), *merges, *codes]
+        as_bytes = [bytes(codes[c] for c in t.removesuffix("</w>")) + b"\n" * t.endswith("</w>") for t in tokens]
+        ranks = {t: rank for rank, t in reversed(list(enumerate(as_bytes)))}
+        ranks |= {b"\n": len(tokens)}
+        self.ids = np.zeros(len(tokens) + 1, "<u4")
+        self.last = np.zeros(len(tokens) + 1, bool)
+        for token, data in zip(tokens, as_bytes):
+            self.ids[ranks[data]], self.last[ranks[data]] = vocabulary[token], data.endswith(b"\n")
+        self.encoding = tiktoken.Encoding("stems", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, stems: list[str]) -> list[bytes]:
+        ranks = np.array(self.encoding.encode_ordinary("".join([s + "\n" for s in stems])), np.int64)
+        data, ends = self.ids[ranks].tobytes(), (4 * (np.flatnonzero(self.last[ranks]) + 1)).tolist()
+        return [data[lo:hi] for lo, hi in zip([0, *ends], ends)]
 
 
 def tokenize(docs: DataFrame, vocabulary: str, sequence_length: int, end_id: int = 0) -> DataFrame:
@@ -48,21 +86,26 @@ def tokenize(docs: DataFrame, vocabulary: str, sequence_length: int, end_id: int
         from tokenizers import Tokenizer
 
         tokenizer, known, stems = Tokenizer.from_str(definition.value), {}, {}
+        encode_stems = StemEncoder(json.loads(definition.value))
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
         def learn(words: set[str]) -> None:
             split = {w: stem_and_mark(w) for w in words}
-            new = list({part for parts in split.values() for part in parts} - stems.keys())
-            for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                stems[part] = array("I", found.ids).tobytes()
+            new = {part for parts in split.values() for part in parts} - stems.keys()
+            letters = [part for part in new if part.isalpha() and part == part.lower()]
+            stems.update(zip(letters, encode_stems(letters)))
+            others = list(new.difference(letters))
+            for at in range(0, len(others), 1000):
+                part = others[at : at + 1000]
+                stems.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(part, add_special_tokens=False)]))
             for w, (stem, mark) in split.items():
                 known[w] = stems[stem] + stems[mark]
 
         end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
                 texts = [(t.as_py() or "").replace("\n", " ").split(" ") for t in batch.column(1)]
                 words_here = {w for words in texts for w in words}
                 if len(known) + len(words_here) > CACHED_WORDS:
