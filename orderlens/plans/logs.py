@@ -191,7 +191,7 @@ def artifact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_extract("token", ARTIFACT_TOKEN, 2).alias("id"),
         "session_id", "created_at",
     )
-    first = refs.groupBy("type", "id").agg(F.min_by(F.struct("session_id", "created_at"), F.struct("created_at", "session_id")).alias("f"))
+    first = refs.groupBy("type", "id").agg(F.min_by(F.struct("session_id", "created_at"), F.struct(F.col("created_at").isNull(), "created_at", "session_id")).alias("f"))
     origin, task_digits = artifact_origin(F.col("f.session_id"))
     return first.select(
         "type", "id", F.col("f.session_id").alias("session_id"), F.col("f.created_at").alias("created_at"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import DateLike, as_date, elapsed_days, iso_week_label, period_label
 from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import truncate_date
-from orderlens.operators.relational import count_sum, join_null_safe, lookup, money_sum
+from orderlens.operators.relational import count_sum, lookup, money_sum
 from orderlens.operators.stats import exact_median
 from orderlens.plans.common import item_columns, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.session import work_dir
@@ -69,11 +69,12 @@ def processing_time(spark: SparkSession, data_dir: str, date_from: DateLike = No
     """Mean signed days from issue date to creation, per status plus one row (status null) for all."""
     data = OrderData(spark, data_dir)
     orders = orders_in_range(data, date_from, date_to, True, ["status", "issue_date", "created_at"])
-    return (
-        orders.rollup("status")
-        .agg(F.count(F.lit(1)).alias("orders"), F.avg(elapsed_days("issue_date", "created_at")).alias("avg_days"))
-        .select("status", "orders", "avg_days")
-    )
+    days = elapsed_days("issue_date", "created_at")
+    by_status = orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"), F.sum(days).alias("days"), F.count(days).alias("timed"))
+    # A global aggregate has its row even when no order is in the range.
+    total = by_status.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.sum("days").alias("days"), F.sum("timed").alias("timed"))
+    rows = by_status.unionByName(total.withColumn("status", F.lit(None).cast("string")))
+    return rows.select("status", "orders", F.try_divide("days", "timed").alias("avg_days"))
 
 
 PROCESSING_TIME_SQL = """
@@ -242,11 +243,6 @@ FROM per_order GROUP BY CUBE (day, status)
 """
 
 
-def processing_by(orders: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Mean processing days per any grouping of an order frame (helper for ad-hoc reports)."""
-    return orders.groupBy(*keys).agg(F.avg(elapsed_days("issue_date", "created_at")).alias("avg_days"))
-
-
 # ------------------------------------------------------------------ chart datasets
 
 
@@ -379,41 +375,19 @@ FROM it, w WHERE it.delivery_week IS NOT NULL AND it.delivery_week < w.current_w
 # ------------------------------------------------------------------ approximate summaries
 
 
-def approx_customers_by_period(
-    spark: SparkSession,
-    data_dir: str,
-    relative_error: float = 0.005,
-    exact_below: int = 20,
-) -> DataFrame:
+def approx_customers_by_period(spark: SparkSession, data_dir: str, log_entries: int = 14) -> DataFrame:
     """Orders (exact) and distinct customers per creation month and channel.
 
-    Distinct customers come from a HyperLogLog++ sketch that merges across
-    tasks, so customer ids are never shuffled for the large groups; with the
-    default error the sketch has 2^16 registers and large counts lie within
-    a few tenths of a percent. Groups whose estimate is at most
-    ``exact_below`` are recounted exactly from their distinct (group,
-    customer) pairs, which are few by construction, so small counts are
-    always exact.
+    Customers come from one theta sketch of up to 2**``log_entries`` entries a
+    group. It merges across tasks, so customer ids are never shuffled; below
+    that number the count is exact, above it about 1% off.
     """
     data = OrderData(spark, data_dir)
     orders = data.purchase_order.select("customer_id", F.date_format("created_at", "yyyy-MM").alias("month"))
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel")
-    rows = lookup(orders, branches, "customer_id")
-    grouped = rows.groupBy("month", "channel").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", relative_error).alias("estimate"),
-    )
-    small = grouped.where(F.col("estimate") <= exact_below).select("month", "channel")
-    # Only rows of small groups are kept before the pairs are de-duplicated
-    # (map-side first), so this recount never touches the large groups.
-    in_small = join_null_safe(rows.where(F.col("customer_id").isNotNull()), small, ["month", "channel"], how="left_semi")
-    exact = (
-        in_small.select("month", "channel", "customer_id").distinct()
-        .groupBy("month", "channel")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return join_null_safe(grouped, exact, ["month", "channel"], how="left").select(
-        "month", "channel", "orders", F.coalesce("exact", "estimate").alias("customers")
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries))
+    return lookup(orders, branches, "customer_id").groupBy("month", "channel").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(sketch, F.lit(0)).cast("long").alias("customers")
     )
 
 

@@ -18,8 +18,12 @@ def json_records(df: DataFrame, column: str, fields: dict[str, str]) -> DataFram
     null without hiding the others; text that is not a JSON object gives
     all fields null and ``valid`` false.
     """
-    parsed = [F.from_json(F.col(column), f"`{name}` {kind}")[name].alias(name) for name, kind in fields.items()]
-    return df.select("*", *parsed, F.json_object_keys(column).isNotNull().alias("valid"))
+    text = F.trim(F.col(column))
+    # As the only element of an array, the text must be one whole object with nothing after it.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    valid = F.coalesce(text.startswith("{") & text.endswith("}") & alone, F.lit(False))
+    parsed = [F.when(valid, F.from_json(F.col(column), f"`{name}` {kind}")[name]).alias(name) for name, kind in fields.items()]
+    return df.select("*", *parsed, valid.alias("valid"))
 
 
 def json_payload_rows(df: DataFrame, column: str, element: str) -> DataFrame:

@@ -7,6 +7,9 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from orderlens.operators.sequence import previous_max, previous_non_null
 from orderlens.operators.stats import exact_median
 
@@ -39,7 +42,7 @@ seq_strategy = st.lists(
 def test_previous_non_null_matches_shifted_fill(spark, rows):
     data = [(k, i, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, pos long, v long").repartition(5)
-    got = {r["pos"]: r["prev"] for r in previous_non_null(df, "k", ["pos"], "v", "prev").collect()}
+    got = {r["pos"]: r["prev"] for r in previous_non_null(df, "k", ["pos"], "v", "prev", F.floor(F.col("pos") / 7)).collect()}
     expected = {}
     last = {}
     for k, pos, v in data:
@@ -49,12 +52,27 @@ def test_previous_non_null_matches_shifted_fill(spark, rows):
     assert got == expected
 
 
+def test_ordered_scans_of_two_million_wide_rows(spark):
+    """One key holds a third of the rows; the scans equal plain windows."""
+    wide = F.repeat(F.sha2(F.col("id").cast("string"), 256), 2)
+    df = spark.range(2_000_000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("k"), F.col("id").alias("pos"),
+        F.when(F.xxhash64("id") % 4 == 0, F.xxhash64("id", F.lit(1)) % 1000).alias("v"), wide.alias("payload"),
+    ).repartition(7, "payload")
+    chunk = F.floor(F.col("pos") / 100_000)
+    earlier = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    got = previous_non_null(df, "k", ["pos"], "v", "prev", chunk)
+    assert got.withColumn("plain", F.last("v", ignorenulls=True).over(earlier)).where("not prev <=> plain").count() == 0
+    got = previous_max(df, ["pos"], "v", "most", chunk)
+    assert got.withColumn("plain", F.max("v").over(Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1))).where("not most <=> plain").count() == 0
+
+
 @SETTINGS
 @given(values=st.lists(st.integers(-1000, 1000), min_size=1, max_size=300))
 def test_previous_max_matches_running_max(spark, values):
     data = [(i // 50, i % 50, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(data, "f long, r long, v long").repartition(6)
-    got = {(r["f"], r["r"]): r["m"] for r in previous_max(df, ["f", "r"], "v", "m").collect()}
+    got = {(r["f"], r["r"]): r["m"] for r in previous_max(df, ["f", "r"], "v", "m", F.struct("f", F.floor(F.col("r") / 7).alias("b"))).collect()}
     top, expected = None, {}
     for f, r, v in data:
         expected[(f, r)] = top

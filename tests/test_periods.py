@@ -31,6 +31,9 @@ CASES = [
     ("13/2026", D(2026, 3, 19), D(2026, 3, 31), "number"),
     ("de 01/05 a 28/05", D(2026, 3, 31), D(2026, 3, 31), "number"),
     ("31/02/2026 a 01/03/2026", D(2026, 3, 1), D(2026, 3, 31), "number"),  # invalid date: read as 31 days
+    ("pedidos dos ultimos 7dias", D(2026, 3, 25), D(2026, 3, 31), "days"),
+    ("999999999 weeks", None, None, None),
+    ("order 2000000000", None, None, None),
     ("este ano", None, None, None),
     ("  HOJE ", D(2026, 3, 31), D(2026, 3, 31), "today"),
 ]
