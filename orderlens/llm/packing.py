@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -24,32 +25,32 @@ from pyspark.sql import functions as F
 from orderlens.llm.byte_pairs import printable_bytes
 from orderlens.session import work_dir
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 BUCKETS = 64
-PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
+# The published split pattern of this kind of vocabulary, in the character classes of Python.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 RUNS = pa.schema([(c, pa.int64()) for c in ("length", "first", "last", "sequence_id", "offset")])
 
 
-def stem_and_mark(word: str) -> tuple[str, str]:
-    """A word and the full stop or comma after it, which are tokens apart.
+def is_plain(word: str) -> bool:
+    """Whether ``PIECES`` splits the word as the tokenizer does.
 
-    A stem of letters is normalised as the vocabulary asks (composed, lower
-    case); anything else is left to the tokenizer whole. Capital sigma has two
-    lower-case forms, and the tokenizer's choice differs from Python's.
+    It does so for ASCII words without a special token, and for letters with or
+    without a mark at the end. Capital sigma and dotted I have lower-case forms
+    that depend on the library.
     """
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
-    if not stem.isascii():
-        stem = unicodedata.normalize("NFC", stem)
-    lower = stem.lower()
-    return (lower, mark) if lower.isalpha() and stem.isalpha() and "\u03a3" not in stem else (word, "")
+    if word.isascii():
+        return word.isprintable() and "|>" not in word
+    return word.rstrip(",.").isalpha() and "\u03a3" not in word and "\u0130" not in word
 
 
-class StemEncoder:
-    """Token ids of lower-case letter runs, by the fast merge loop of tiktoken.
+class WordEncoder:
+    """Token ids of plain words, by the fast merge loop of tiktoken.
 
     That library merges any neighbours whose union has a rank, lowest first. The
-    end-of-word sign becomes a line feed, which joins the last byte before any
-    other merge.
+    end-of-piece sign becomes a line feed, which joins the last byte before any
+    other merge. A line feed alone ends a word.
     """
 
     def __init__(self, definition: dict) -> None:
@@ -58,17 +59,20 @@ class StemEncoder:
         tokens = [*(c + "</w>" for c in codes), *merges, *codes]
         as_bytes = [bytes(codes[c] for c in t.removesuffix("</w>")) + b"\n" * t.endswith("</w>") for t in tokens]
         ranks = {t: rank for rank, t in reversed(list(enumerate(as_bytes)))}
-        ranks |= {b"\n": len(tokens)}
-        self.ids = np.zeros(len(tokens) + 1, "<u4")
-        self.last = np.zeros(len(tokens) + 1, bool)
+        self.word_end = len(tokens)
+        ranks |= {b"\n": self.word_end}
+        self.ids = np.zeros(len(tokens), "<u4")
         for token, data in zip(tokens, as_bytes):
-            self.ids[ranks[data]], self.last[ranks[data]] = vocabulary[token], data.endswith(b"\n")
-        self.encoding = tiktoken.Encoding("stems", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+            if data != b"\n":
+                self.ids[ranks[data]] = vocabulary[token]
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ranks, special_tokens={})
 
-    def __call__(self, stems: list[str]) -> list[bytes]:
-        ranks = np.array(self.encoding.encode_ordinary("".join([s + "\n" for s in stems])), np.int64)
-        data, ends = self.ids[ranks].tobytes(), (4 * (np.flatnonzero(self.last[ranks]) + 1)).tolist()
-        return [data[lo:hi] for lo, hi in zip([0, *ends], ends)]
+    def __call__(self, words: list[str]) -> list[bytes]:
+        text = unicodedata.normalize("NFC", "".join([w + "\n" for w in words])).lower()
+        ranks = self.encoding.encode_to_numpy(PIECES.sub("\\g<0>\n", text))
+        ends = ranks == self.word_end
+        data, stops = self.ids[ranks[~ends]].tobytes(), (4 * (np.flatnonzero(ends) - np.arange(len(words)))).tolist()
+        return [data[lo:hi] for lo, hi in zip([0, *stops], stops)]
 
 
 def tokenize(docs: DataFrame, vocabulary: str, sequence_length: int, end_id: int = 0) -> DataFrame:
@@ -85,36 +89,31 @@ def tokenize(docs: DataFrame, vocabulary: str, sequence_length: int, end_id: int
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, known, stems = Tokenizer.from_str(definition.value), {}, {}
-        encode_stems = StemEncoder(json.loads(definition.value))
+        tokenizer, known = Tokenizer.from_str(definition.value), {}
+        encode_plain = WordEncoder(json.loads(definition.value))
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
         def learn(words: set[str]) -> None:
-            split = {w: stem_and_mark(w) for w in words}
-            new = {part for parts in split.values() for part in parts} - stems.keys()
-            letters = [part for part in new if part.isalpha() and part == part.lower()]
-            stems.update(zip(letters, encode_stems(letters)))
-            others = list(new.difference(letters))
+            plain = [w for w in words if is_plain(w)]
+            known.update(zip(plain, encode_plain(plain)))
+            others = list(words.difference(plain))
             for at in range(0, len(others), 1000):
                 part = others[at : at + 1000]
-                stems.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(part, add_special_tokens=False)]))
-            for w, (stem, mark) in split.items():
-                known[w] = stems[stem] + stems[mark]
+                known.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(part, add_special_tokens=False)]))
 
         end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 texts = [(t.as_py() or "").replace("\n", " ").split(" ") for t in batch.column(1)]
-                words_here = {w for words in texts for w in words}
+                words_here = set().union(*texts)
                 if len(known) + len(words_here) > CACHED_WORDS:
                     known.clear()
-                    stems.clear()
                 learn(words_here - known.keys())
                 rows = []
                 for doc_id, words in zip(batch.column(0).to_pylist(), texts):
-                    ids = b"".join([known[w] for w in words]) + end
+                    ids = b"".join(map(known.__getitem__, words)) + end
                     for k, start in enumerate(range(0, len(ids) // 4, sequence_length)):
                         part = ids[4 * start : 4 * (start + sequence_length)]
                         rows.append((doc_id, k, start, len(part) // 4, part))
@@ -122,7 +121,7 @@ def tokenize(docs: DataFrame, vocabulary: str, sequence_length: int, end_id: int
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "token_ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, SCHEMA)
 
 
 def few_piece_patterns(counts: np.ndarray, partners: int = 24) -> np.ndarray:
