@@ -72,22 +72,14 @@ def without_match(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
 # ---------------------------------------------------------------- joins
 
 
-def lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    fixed_size: bool = False,
-) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Join a lookup table onto a fact table, keeping facts with null or unknown keys.
 
-    ``fixed_size`` marks catalogues whose size does not grow with the data
-    (products, cities, error types); only those are broadcast by hint. Any
-    other side goes through the adaptive planner, which broadcasts it only
-    after measuring it below ``spark.sql.autoBroadcastJoinThreshold`` and
-    otherwise keeps a shuffled join, splitting skewed partitions.
+    The adaptive planner broadcasts the lookup table only after measuring it
+    below ``spark.sql.autoBroadcastJoinThreshold``; otherwise it keeps a
+    shuffled join and splits skewed partitions.
     """
-    return fact.join(F.broadcast(dim) if fixed_size else dim, on, how)
+    return fact.join(dim, on, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -37,6 +37,16 @@ def orders_in_range(
     return orders.select(*columns) if columns else orders
 
 
+def items_in_range(data: OrderData, date_from: DateLike, date_to: DateLike, whole_days: bool, *columns: str) -> DataFrame:
+    """Distinct item lines with ``columns``, without those of orders outside the range.
+
+    Without a bound, lines of unknown orders are still among them.
+    """
+    if date_from is None and date_to is None:
+        return data.items(*columns)
+    return data.items(*columns, of=orders_in_range(data, date_from, date_to, whole_days, ["id"]))
+
+
 def items_of_orders(items: DataFrame, orders: DataFrame, order_columns: list[str] | None = None) -> DataFrame:
     """Distinct item lines whose order is in ``orders``.
 

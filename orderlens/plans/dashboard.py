@@ -23,7 +23,7 @@ from orderlens.operators.relational import (
     paginate,
     search_condition,
 )
-from orderlens.plans.common import item_columns, items_of_orders, order_rollup, orders_in_range, orders_with_totals
+from orderlens.plans.common import item_columns, items_in_range, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.tables import OrderData
 
 # ------------------------------------------------------------------ orders
@@ -54,9 +54,10 @@ def list_orders(
         max_limit=500,
     )
     names = data.customer_branch.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    # The page holds at most 500 rows: it is the broadcast side, and the
-    # branch table streams past it without a shuffle.
-    joined = names.join(F.broadcast(page), "customer_id", "right")
+    # The page holds at most 500 rows, and so do its branches: both can be
+    # broadcast, and the branch table streams past the page without a shuffle.
+    named = names.join(F.broadcast(page.select("customer_id")), "customer_id", "left_semi")
+    joined = page.join(F.broadcast(named), "customer_id", "left")
     return joined.select(
         "id", "order_number", "customer_id", "customer_name", "status", "created_at", "delivery_month"
     ).orderBy(F.col("created_at").desc(), F.col("id").desc())
@@ -111,12 +112,15 @@ FROM purchase_order GROUP BY 1 ORDER BY 1
 """
 
 
-def _company_measures(orders: DataFrame, data: OrderData) -> DataFrame:
-    """Orders of known branches with branch fields and non-rejected item totals."""
+def _company_measures(data: OrderData, date_from: DateLike, date_to: DateLike) -> DataFrame:
+    """Orders in the range of known branches with branch fields and non-rejected item totals."""
     branches = data.customer_branch.select(
         F.col("id").alias("customer_id"), F.col("name").alias("branch_name"), F.col("cnpj").alias("branch_cnpj")
     )
-    with_totals = orders_with_totals(orders.select("id", "customer_id", "status"), data.items(*item_columns("units", "value")))
+    with_totals = orders_with_totals(
+        orders_in_range(data, date_from, date_to, columns=["id", "customer_id", "status"]),
+        items_in_range(data, date_from, date_to, False, *item_columns("units", "value")),
+    )
     joined = with_totals.join(branches, "customer_id", "inner")
     rejected = F.col("status") == "REJECTED"
     return joined.select(
@@ -150,7 +154,7 @@ def top_companies(
     in range. Units and value leave rejected orders out.
     """
     data = OrderData(spark, data_dir)
-    rows = _company_measures(orders_in_range(data, date_from, date_to), data)
+    rows = _company_measures(data, date_from, date_to)
     source = F.regexp_replace("branch_cnpj", r"[^0-9]", "") if digits_only else F.col("branch_cnpj")
     # The lowest branch id is a fixed-width aggregate (hash aggregation); its
     # name is looked up afterwards, one row per company.
@@ -187,7 +191,7 @@ GROUP BY 1 ORDER BY total_orders DESC, company
 def top_branches(spark: SparkSession, data_dir: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """The measures of ``top_companies`` per branch tax id and name."""
     data = OrderData(spark, data_dir)
-    rows = _company_measures(orders_in_range(data, date_from, date_to), data)
+    rows = _company_measures(data, date_from, date_to)
     return (
         rows.groupBy(F.col("branch_cnpj").alias("customer_cnpj"), F.col("branch_name").alias("customer"))
         .agg(*_outcome_aggregates())
@@ -258,9 +262,9 @@ def orders_by_dimension(
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel", "state", "city_id")
     if group_by == "city":
         cities = data.city.select(F.col("id").alias("city_id"), F.col("name").alias("city"))
-        branches = lookup(branches, cities, "city_id", fixed_size=True)
+        branches = lookup(branches, cities, "city_id")
     orders = orders_with_totals(
-        orders_in_range(data, date_from, date_to, columns=["id", "customer_id"]), data.items(*item_columns("units", "value"))
+        orders_in_range(data, date_from, date_to, columns=["id", "customer_id"]), items_in_range(data, date_from, date_to, False, *item_columns("units", "value"))
     )
     grouped = (
         orders.join(branches, "customer_id", "inner")
@@ -309,7 +313,7 @@ def order_detail(spark: SparkSession, data_dir: str, order_ids: list[int] | None
         orders = orders.where(F.col("id").isin(ids))
         items = items.where(F.col("purchase_order_id").isin(ids))
     products = data.product.select(F.col("id").alias("product_id"), "part_number", "market_name")
-    lines = lookup(items, products, "product_id", fixed_size=True)
+    lines = lookup(items, products, "product_id")
     payload = F.struct(
         F.col("id").alias("id"),
         "item_number",
@@ -371,7 +375,7 @@ def list_items(
     """
     data = OrderData(spark, data_dir)
     items = filter_optional_equals(
-        data.items("item_number", "product_group", "quantity", "value_price_total", "status"), status=status
+        items_in_range(data, date_from, date_to, False, "item_number", "product_group", "quantity", "value_price_total", "status"), status=status
     ).where(search_condition(product_group, ["product_group"]))
     orders = orders_in_range(data, date_from, date_to, columns=["id", "order_number", "customer_name", "created_at"])
     rows = items_of_orders(items, orders, ["order_number", "customer_name", "created_at"])
@@ -403,7 +407,7 @@ def items_by_status(spark: SparkSession, data_dir: str, date_from: DateLike = No
     """Item lines, units and value per item status, most lines first."""
     data = OrderData(spark, data_dir)
     per_order = order_rollup(
-        data.items("status", "quantity", "value_price_total"),
+        items_in_range(data, date_from, date_to, False, "status", "quantity", "value_price_total"),
         orders_in_range(data, date_from, date_to, columns=["id"]),
         ["status"],
         [F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty"), F.sum("value_price_total").alias("value")],
@@ -440,7 +444,7 @@ def top_products(
     data = OrderData(spark, data_dir)
     named = F.when(F.col("local_market_name").isNotNull(), F.col("id"))
     per_order = order_rollup(
-        data.items("product_id", "local_market_name", "quantity").where(F.col("product_id").isNotNull()),
+        items_in_range(data, date_from, date_to, False, "product_id", "local_market_name", "quantity").where(F.col("product_id").isNotNull()),
         orders_in_range(data, date_from, date_to, columns=["id"]),
         ["product_id"],
         [
@@ -456,7 +460,7 @@ def top_products(
         count_sum("lines").alias("times_ordered"),
         count_sum("qty").alias("total_qty"),
     )
-    joined = lookup(per_product, products, "product_id", how="inner", fixed_size=True)
+    joined = lookup(per_product, products, "product_id", how="inner")
     out = joined.select(
         "product_id", "part_number", "market_name", "local_market_name",
         F.col("catalogue_group").alias("product_group"), "times_ordered", "total_qty",
@@ -483,7 +487,7 @@ def items_by_group(spark: SparkSession, data_dir: str, date_from: DateLike = Non
     """
     data = OrderData(spark, data_dir)
     per_order = order_rollup(
-        data.items("product_group", "quantity"),
+        items_in_range(data, date_from, date_to, False, "product_group", "quantity"),
         orders_in_range(data, date_from, date_to, columns=["id"]),
         ["product_group"],
         [F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty")],
@@ -510,7 +514,7 @@ def item_error_ratio(spark: SparkSession, data_dir: str, date_from: DateLike = N
     and error lines per affected order (1 decimal, half up; null when none)."""
     data = OrderData(spark, data_dir)
     per_order = order_rollup(
-        data.items("error_type_id"),
+        items_in_range(data, date_from, date_to, False, "error_type_id"),
         orders_in_range(data, date_from, date_to, columns=["id"]),
         [],
         [F.count(F.lit(1)).alias("lines"), F.count("error_type_id").alias("errors")],
@@ -607,7 +611,7 @@ def search_customers(
     page = paginate(branches.select("id", "name", "cnpj", "channel", "state", "city_id"), [F.col("name"), F.col("id")], limit, 0, 500)
     cities = data.city.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
     return (
-        lookup(page, cities, "city_id", fixed_size=True)
+        lookup(page, cities, "city_id")
         .select("id", "name", "cnpj", "channel", "state", "city_name")
         .orderBy("name", "id")
     )
@@ -671,6 +675,7 @@ def value_trend(
     ``Todos os clientes``.
     """
     data = OrderData(spark, data_dir)
+    lines = items_in_range(data, date_from, date_to, False, "value_price_total")
     if date_from is None or date_to is None:
         lo, hi = data.order_span()
         date_from = date_from if date_from is not None else lo
@@ -686,7 +691,7 @@ def value_trend(
             cities = data.city.where(F.col("name") == city).select(F.col("id").alias("city_id"))
             branches = branches.join(F.broadcast(cities), "city_id", "left_semi")
         orders = orders.join(branches.select("customer_id"), "customer_id", "left_semi")
-    per_order = order_rollup(data.items("value_price_total"), orders, [], [F.sum("value_price_total").alias("value")], ["created_at"])
+    per_order = order_rollup(lines, orders, [], [F.sum("value_price_total").alias("value")], ["created_at"])
     measures = per_order.groupBy(period_label("order_created_at", granularity).alias("period")).agg(
         money_sum("value").alias("value")
     )

@@ -19,7 +19,7 @@ from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import truncate_date
 from orderlens.operators.relational import count_sum, lookup, money_sum
 from orderlens.operators.stats import exact_median
-from orderlens.plans.common import item_columns, items_of_orders, order_rollup, orders_in_range, orders_with_totals
+from orderlens.plans.common import item_columns, items_in_range, items_of_orders, order_rollup, orders_in_range, orders_with_totals
 from orderlens.session import work_dir
 from orderlens.tables import OrderData
 
@@ -36,7 +36,7 @@ def order_kpis(
     """Orders, approved, inconsistent, approval rate (%), units and value in the window."""
     data = OrderData(spark, data_dir)
     orders = orders_with_totals(
-        orders_in_range(data, date_from, date_to, True, ["id", "status"]), data.items(*item_columns("units", "value"))
+        orders_in_range(data, date_from, date_to, True, ["id", "status"]), items_in_range(data, date_from, date_to, True, *item_columns("units", "value"))
     )
     totals = orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -100,7 +100,7 @@ def value_distribution(
         raise ValueError("by must be channel, state or regional")
     data = OrderData(spark, data_dir)
     orders = orders_with_totals(
-        orders_in_range(data, date_from, date_to, True, ["id", "customer_id"]), data.items(*item_columns("value"))
+        orders_in_range(data, date_from, date_to, True, ["id", "customer_id"]), items_in_range(data, date_from, date_to, True, *item_columns("value"))
     )
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), F.col(by).alias("channel"))
     per_channel = lookup(orders, branches, "customer_id").groupBy("channel").agg(
@@ -129,6 +129,47 @@ FROM ch
 """
 
 
+def value_distribution_by_product(spark: SparkSession, data_dir: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+    """Item value per catalogue product: orders, total, mean per order and share (%).
+
+    Lines without a product, or with one that the catalogue lacks, share one
+    row with a null product. An order counts once per product it has lines of.
+    """
+    data = OrderData(spark, data_dir)
+    products = data.product.select(F.col("id").alias("product_id"), "part_number", F.lit(True).alias("known"))
+    lines = lookup(items_in_range(data, date_from, date_to, True, "product_id", "value_price_total"), products, "product_id")
+    per_order = order_rollup(
+        lines.withColumn("product_id", F.when(F.col("known"), F.col("product_id"))),
+        orders_in_range(data, date_from, date_to, True, ["id"]),
+        ["product_id", "part_number"],
+        [F.sum("value_price_total").alias("value")],
+    )
+    per_product = per_order.groupBy("product_id", "part_number").agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("value").alias("total_value")
+    )
+    # One row, so that no task gathers the whole catalogue for the shares.
+    overall = per_product.agg(F.sum("total_value").cast("double").alias("overall"))
+    total = F.col("total_value").cast("double")
+    return per_product.crossJoin(F.broadcast(overall)).select(
+        "product_id", "part_number", "orders", "total_value", (total / F.col("orders")).alias("avg_order_value"),
+        F.when(F.col("overall") != 0, total * 100 / F.col("overall")).alias("share_pct"),
+    )
+
+
+VALUE_DISTRIBUTION_BY_PRODUCT_SQL = """
+WITH it AS (SELECT DISTINCT * FROM order_item),
+g AS (
+  SELECT p.id AS product_id, p.part_number, COUNT(DISTINCT o.id) AS orders,
+         CAST(COALESCE(SUM(it.value_price_total), 0) AS DECIMAL(20,2)) AS total_value
+  FROM it JOIN purchase_order o ON o.id = it.purchase_order_id LEFT JOIN product p ON p.id = it.product_id
+  GROUP BY p.id, p.part_number)
+SELECT product_id, part_number, orders, total_value, CAST(total_value AS DOUBLE) / orders AS avg_order_value,
+       CASE WHEN SUM(total_value) OVER () <> 0
+            THEN CAST(total_value AS DOUBLE) * 100 / CAST(SUM(total_value) OVER () AS DOUBLE) END AS share_pct
+FROM g
+"""
+
+
 def item_error_reasons(spark: SparkSession, data_dir: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """How often each item error type occurs, per order customer and overall.
 
@@ -139,7 +180,7 @@ def item_error_reasons(spark: SparkSession, data_dir: str, date_from: DateLike =
     data = OrderData(spark, data_dir)
     orders = orders_in_range(data, date_from, date_to, True, ["id", "customer_id"])
     per_order = order_rollup(
-        data.items("error_type_id").where(F.col("error_type_id").isNotNull()),
+        items_in_range(data, date_from, date_to, True, "error_type_id").where(F.col("error_type_id").isNotNull()),
         orders,
         ["error_type_id"],
         [F.count(F.lit(1)).alias("lines")],
@@ -151,7 +192,7 @@ def item_error_reasons(spark: SparkSession, data_dir: str, date_from: DateLike =
         F.count(F.lit(1)).alias("orders"),
     )
     types = data.error_type.select(F.col("id").alias("error_type_id"), F.col("name").alias("error_type"))
-    return lookup(grouped, types, "error_type_id", fixed_size=True).select(
+    return lookup(grouped, types, "error_type_id").select(
         "overall", "customer_id", "error_type_id", "error_type", F.col("lines").cast("bigint"), "orders"
     )
 
@@ -176,7 +217,7 @@ def unmapped_items(spark: SparkSession, data_dir: str, date_from: DateLike = Non
     data = OrderData(spark, data_dir)
     orders = orders_in_range(data, date_from, date_to, True, ["id", "created_at"])
     known = data.product.select(F.col("id").alias("product_id"), F.lit(True).alias("known"))
-    lines = lookup(data.items("product_id", "accessory_id", "value_price_total"), known, "product_id", fixed_size=True)
+    lines = lookup(items_in_range(data, date_from, date_to, True, "product_id", "accessory_id", "value_price_total"), known, "product_id")
     flagged = lines.select(
         "purchase_order_id", "value_price_total",
         F.col("known").isNull().alias("unmapped"), F.col("accessory_id").isNull().alias("no_acc"),
@@ -212,7 +253,7 @@ def daily_status_report(spark: SparkSession, data_dir: str, date_from: DateLike
     """
     data = OrderData(spark, data_dir)
     orders = orders_with_totals(
-        orders_in_range(data, date_from, date_to, True, ["id", "status", "created_at"]), data.items(*item_columns("lines", "value"))
+        orders_in_range(data, date_from, date_to, True, ["id", "status", "created_at"]), items_in_range(data, date_from, date_to, True, *item_columns("lines", "value"))
     )
     approved = F.col("status").isin("APPROVED", "PROCESSED")
     cube = orders.withColumn("day", F.to_date("created_at")).cube("day", "status").agg(
@@ -226,7 +267,17 @@ def daily_status_report(spark: SparkSession, data_dir: str, date_from: DateLike
     level = F.when((F.col("g_day") == 0) & (F.col("g_status") == 0), 0).when(F.col("g_status") == 0, 1).when(
         F.col("g_day") == 0, 2
     ).otherwise(3)
-    return cube.select("day", "status", level.cast("int").alias("level"), "orders", "item_lines", "value", "approved_value")
+    measures = ["orders", "item_lines", "value", "approved_value"]
+    rows = cube.select("day", "status", level.cast("int").alias("level"), *measures)
+    # A zero for the grand total, so that it has its row even when no order is in the range.
+    zero = spark.range(1).select(
+        F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("status"), F.lit(3).alias("level"),
+        *[F.lit(0).cast(cube.schema[m].dataType).alias(m) for m in measures],
+    )
+    return rows.unionByName(zero).groupBy("day", "status", "level").agg(
+        count_sum("orders").alias("orders"), count_sum("item_lines").alias("item_lines"),
+        money_sum("value").alias("value"), money_sum("approved_value").alias("approved_value"),
+    )
 
 
 DAILY_STATUS_REPORT_SQL = """
@@ -267,7 +318,7 @@ def _monthly_channel_values(data: OrderData, date_from: DateLike, date_to: DateL
         lo, hi = lo or span[0], hi or span[1]
     labels = month_labels(lo, hi)
     orders = orders_with_totals(
-        orders_in_range(data, lo, hi, True, ["id", "customer_id", "created_at"]), data.items(*item_columns("value"))
+        orders_in_range(data, lo, hi, True, ["id", "customer_id", "created_at"]), items_in_range(data, date_from, date_to, True, *item_columns("value"))
     )
     branches = data.customer_branch.select(F.col("id").alias("customer_id"), "channel")
     monthly = (
@@ -407,7 +458,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     items = data.items("product_id", "value_price_total").where(F.col("value_price_total").isNotNull()).select("product_id", "value_price_total")
     groups = data.product.select(F.col("id").alias("product_id"), "product_group")
     quant = F.percentile_approx("value_price_total", [0.25, 0.5, 0.75, 0.95], accuracy)
-    grouped = lookup(items, groups, "product_id", fixed_size=True).groupBy("product_group").agg(
+    grouped = lookup(items, groups, "product_id").groupBy("product_group").agg(
         F.count(F.lit(1)).alias("lines"), quant.alias("q")
     )
     return grouped.select(
@@ -529,7 +580,7 @@ def order_extract_export(
     data = OrderData(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "order_extract")
     orders = orders_in_range(data, date_from, date_to, True, ["id", "order_number", "customer_id", "status", "created_at"])
-    items = items_of_orders(data.items(), orders)
+    items = items_of_orders(items_in_range(data, date_from, date_to, True), orders)
     counts = items.groupBy("purchase_order_id").agg(F.count(F.lit(1)).alias("items_count"))
     names = data.customer_branch.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
     orders_out = (
@@ -633,11 +684,11 @@ def measures_by_dimensions(
         orders = lookup(orders, branches, "customer_id")
         if "city" in dimensions:
             cities = data.city.select(F.col("id").alias("city_id"), F.col("name").alias("city"))
-            orders = lookup(orders, cities, "city_id", fixed_size=True)
+            orders = lookup(orders, cities, "city_id")
     item_grain = any(d in ITEM_DIMENSIONS for d in dimensions)
     keys = [(ORDER_DIMENSIONS.get(d) or ITEM_DIMENSIONS[d])().alias(d) for d in dimensions]
     if not item_grain:
-        rows = orders_with_totals(orders, data.items(*item_columns("lines", "units", "value")))
+        rows = orders_with_totals(orders, items_in_range(data, date_from, date_to, True, *item_columns("lines", "units", "value")))
         aggs = {
             "orders": F.count(F.lit(1)),
             "lines": count_sum("lines"),
@@ -647,7 +698,7 @@ def measures_by_dimensions(
     else:
         # Lines are rolled up per (order, product, item status, error type)
         # before they meet the orders and the catalogues.
-        items = data.items("product_id", "status", "error_type_id", "quantity", "value_price_total")
+        items = items_in_range(data, date_from, date_to, True, "product_id", "status", "error_type_id", "quantity", "value_price_total")
         per_order = items.groupBy("purchase_order_id", "product_id", F.col("status").alias("item_status"), "error_type_id").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("value_price_total").alias("value")
         )
@@ -655,10 +706,10 @@ def measures_by_dimensions(
         rows = per_order.join(order_side, "purchase_order_id")
         if {"product_group", "ram", "rom", "origin"} & set(dimensions):
             products = data.product.select(F.col("id").alias("product_id"), F.col("product_group").alias("catalogue_group"), "ram", "rom", "origin")
-            rows = lookup(rows, products, "product_id", fixed_size=True)
+            rows = lookup(rows, products, "product_id")
         if "error_type" in dimensions:
             types = data.error_type.select(F.col("id").alias("error_type_id"), F.col("name").alias("error_type"))
-            rows = lookup(rows, types, "error_type_id", fixed_size=True)
+            rows = lookup(rows, types, "error_type_id")
         aggs = {
             "orders": F.count_distinct("purchase_order_id"),
             "lines": count_sum("lines"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import DateLike, as_date
 from orderlens.operators.relational import money_sum
-from orderlens.plans.common import item_columns, orders_in_range, orders_with_totals
+from orderlens.plans.common import item_columns, items_in_range, orders_in_range, orders_with_totals
 from orderlens.tables import OrderData
 
 # Pandas functions defined here run in executor Python workers; shipping them
@@ -31,7 +31,7 @@ ReportFunction = Callable[[OrderData, "dt.date | None", "dt.date | None"], DataF
 def orders_per_day(data: OrderData, date_from, date_to) -> DataFrame:
     """Example report: orders, lines and value per day of the window."""
     orders = orders_with_totals(
-        orders_in_range(data, date_from, date_to, True, ["id", "created_at"]), data.items(*item_columns("lines", "value"))
+        orders_in_range(data, date_from, date_to, True, ["id", "created_at"]), items_in_range(data, date_from, date_to, True, *item_columns("lines", "value"))
     )
     return orders.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"), money_sum("value").alias("value")

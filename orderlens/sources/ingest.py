@@ -153,43 +153,50 @@ WHERE v.n = 1 AND d.id IS NOT NULL AND d.status IN ('APPROVED', 'INCONSISTENCY',
 def order_status_history_merge(
     spark: SparkSession,
     data_dir: str,
-    batches: int = 3,
+    files_per_batch: int = 1,
     out_dir: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
-    """Merge re-delivered order rows by id into a target table, batch by batch.
-
-    Rows arrive in stored order (file name, then row position) and are cut
-    into ``batches`` successive batches. Each merge keeps, per id, the row
-    with the latest ``updated_at`` (``created_at`` when null), the later
-    arrival winning ties, and adds up ``versions``. Every merged target is
-    written as a complete version; a restart resumes after the last
-    complete version, and the rule is associative, so any batching gives the
-    same final target.
+    """Merge delivered order files by id into a target table, batch by batch.
+
+    Each merge keeps, per id, the row with the latest ``updated_at``
+    (``created_at`` when null), the later arrival winning ties, and adds up
+    ``versions``. Files arrive in order of modification time, rows in stored
+    order. A stream checkpoint in ``out_dir`` remembers the files already
+    merged: a later call with the same folder merges only new deliveries, and
+    a batch replayed after a stop starts from the target before it. ``source``
+    overrides the folder (or file) the stream watches.
     """
+    from orderlens.streaming import file_stream
+
     out_dir = out_dir or work_dir(spark, "order_merge")
-    source = spark.read.schema(SCHEMAS["purchase_order"]).parquet(f"{data_dir.rstrip('/')}/purchase_order.parquet")
-    arrivals = source.select(
+    reader, path = file_stream(
+        spark, source or f"{data_dir.rstrip('/')}/purchase_order.parquet", SCHEMAS["purchase_order"], files_per_batch
+    )
+    place = {"t": "file_modification_time", "f": "file_name", "r": "row_index"}
+    arrivals = reader.parquet(path).select(
         "id", "status", "customer_id", "updated_at", "created_at",
-        F.struct(F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("r")).alias("arrival"),
+        F.struct(*[F.col(f"_metadata.{c}").alias(k) for k, c in place.items()]).alias("arrival"),
+        F.lit(1).cast("bigint").alias("versions"),
     )
-    # Cut points of the arrival order: a handful of quantiles, not the rows.
-    probabilities = [i / batches for i in range(1, batches)]
-    cuts = arrivals.select(F.col("arrival.r").alias("r")).approxQuantile("r", probabilities, 0.001) if probabilities else []
-    bounds = [None, *cuts, None]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before = [v for v in _completed_versions(spark, out_dir) if v < batch_id]
+        target = spark.read.parquet(f"{out_dir}/v={before[-1]}") if before else None
+        merge_versions(target, batch).write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
+
+    query = (
+        arrivals.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    columns = ["id", "status", "customer_id", "updated_at", "created_at", "versions"]
     done = _completed_versions(spark, out_dir)
-    target = spark.read.parquet(f"{out_dir}/v={done[-1]}") if done else None
-    for n in range(len(done), batches):
-        lo, hi = bounds[n], bounds[n + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("arrival.r") > lo)
-        if hi is not None:
-            cond = cond & (F.col("arrival.r") <= hi)
-        batch = arrivals.where(cond).withColumn("versions", F.lit(1).cast("bigint"))
-        target = merge_versions(target, batch)
-        target.write.mode("overwrite").parquet(f"{out_dir}/v={n}")
-        target = spark.read.parquet(f"{out_dir}/v={n}")
-    return target.select("id", "status", "customer_id", "updated_at", "created_at", "versions")
+    if not done:
+        return spark.createDataFrame([], arrivals.select(*columns).schema)
+    return spark.read.parquet(f"{out_dir}/v={done[-1]}").select(*columns)
 
 
 def merge_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -216,13 +223,7 @@ def _completed_versions(spark: SparkSession, out_dir: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(int(name[2:]))
-    found.sort()
-    complete = []
-    for i, v in enumerate(found):
-        if v != i:
-            break
-        complete.append(v)
-    return complete
+    return sorted(found)
 
 
 ORDER_STATUS_HISTORY_MERGE_SQL = """

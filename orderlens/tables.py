@@ -80,11 +80,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "conversations": _schema(("conv_id", LONG), ("turn", LONG), ("role", STR), ("text", STR)),
 }
 
-# Catalogues whose size does not grow with the order volume; these are the
-# only sides the package broadcasts by hint. Everything else is left to the
-# adaptive planner, which broadcasts only after measuring the real size.
-FIXED_SIZE_TABLES = frozenset({"product", "city", "error_type"})
-
 # The five order statuses, as stored.
 ORDER_STATUSES = ("APPROVED", "INCONSISTENCY", "PENDING", "REJECTED", "PROCESSED")
 
@@ -116,12 +111,16 @@ class OrderData:
             return self.table(name)
         raise AttributeError(name)
 
-    def items(self, *columns: str) -> DataFrame:
+    def items(self, *columns: str, of: DataFrame | None = None) -> DataFrame:
         """Order lines with exact repeated copies removed, keeping ``columns`` (all when none).
 
-        See ``unique_items``.
+        With ``of`` (orders), other orders' lines are dropped before the
+        copies are, so they take no part in that shuffle. See ``unique_items``.
         """
-        return unique_items(self.table("order_item"), columns)
+        lines = self.table("order_item")
+        if of is not None:
+            lines = lines.join(of.select(F.col("id").alias("purchase_order_id")), "purchase_order_id", "left_semi")
+        return unique_items(lines, columns)
 
     def runs(self, *columns: str) -> DataFrame:
         """Task runs with exact repeated copies removed, keeping ``columns`` (all when none)."""

@@ -45,6 +45,13 @@ def test_items_are_reduced_before_every_shuffle(spark, data_root):
     assert re.search(r"HashAggregate\(keys=\[purchase_order_id#\d+L\], functions=\[partial_sum", text)
 
 
+@pytest.mark.parametrize("query", [d.items_by_status, d.top_companies, r.order_kpis])
+def test_other_months_items_go_before_the_first_item_shuffle(spark, data_root, query):
+    text = plan(query(spark, f"{data_root}/sf0.01", "2026-01-01", "2026-01-31"))
+    removes_copies = [m.start() for m in re.finditer(r"HashAggregate\(keys=\[[^\]]*purchase_order_id[^\]]*\], functions=\[\]", text)]
+    assert text.rindex("LeftSemi") > max(removes_copies)
+
+
 def test_hot_monitor_is_split_across_tasks(spark, data_root):
     text = plan(m.monitor_edge_trigger(spark, f"{data_root}/sf0.01"))
     assert "rangepartitioning(task_id" in text

@@ -11,6 +11,7 @@ CASES = {
     "order_kpis": (r.order_kpis, r.ORDER_KPIS_SQL),
     "processing_time": (r.processing_time, r.PROCESSING_TIME_SQL),
     "value_distribution": (r.value_distribution, r.VALUE_DISTRIBUTION_SQL),
+    "value_distribution_by_product": (r.value_distribution_by_product, r.VALUE_DISTRIBUTION_BY_PRODUCT_SQL),
     "item_error_reasons": (r.item_error_reasons, r.ITEM_ERROR_REASONS_SQL),
     "unmapped_items": (r.unmapped_items, r.UNMAPPED_ITEMS_SQL),
     "daily_status_report": (r.daily_status_report, r.DAILY_STATUS_REPORT_SQL),
@@ -71,3 +72,8 @@ def test_approx_quantiles_within_rank_error(spark, data_root, folder):
             target = q * len(vals)
             slack = 0.01 * len(vals) + 1
             assert below - slack <= target <= at_or_below + slack, (group, q, got)
+
+
+def test_daily_status_total_of_an_empty_range(spark, data_root):
+    rows = r.daily_status_report(spark, f"{data_root}/odd", "1999-01-01", "1999-01-02").collect()
+    assert [tuple(row) for row in rows] == [(None, None, 3, 0, 0, 0, 0)]

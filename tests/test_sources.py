@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from orderlens.sources import audit, ingest, records
 from orderlens.tables import OrderData
 from tests.fixtures import ts, write_tables
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
+from tests.test_streaming import split_table
 
 CASES = {
     "constraint_audit": (audit.constraint_audit, audit.CONSTRAINT_AUDIT_SQL),
@@ -76,11 +79,27 @@ def test_ingest_items_conflicts_and_unknown_orders(spark, tmp_path):
 
 def test_merge_same_for_any_batching_and_restart(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
-    one = spark_rows(ingest.order_status_history_merge(spark, data_dir, batches=1, out_dir=str(tmp_path / "a")))
-    five = spark_rows(ingest.order_status_history_merge(spark, data_dir, batches=5, out_dir=str(tmp_path / "b")))
-    assert_same(five, one)
-    resumed = spark_rows(ingest.order_status_history_merge(spark, data_dir, batches=5, out_dir=str(tmp_path / "b")))
-    assert_same(resumed, one)
+    one = spark_rows(ingest.order_status_history_merge(spark, data_dir, out_dir=str(tmp_path / "a")))
+    parts = str(tmp_path / "parts")
+    split_table(f"{data_dir}/purchase_order.parquet", parts, 5)
+    for size in (1, 2, 5):
+        out = str(tmp_path / f"by{size}")
+        assert_same(spark_rows(ingest.order_status_history_merge(spark, data_dir, size, out, parts)), one)
+        assert_same(spark_rows(ingest.order_status_history_merge(spark, data_dir, size, out, parts)), one)
+
+
+def test_merge_takes_later_deliveries(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    files = split_table(f"{data_dir}/purchase_order.parquet", str(tmp_path / "parts"), 3)
+    source, out = tmp_path / "incoming", str(tmp_path / "target")
+    source.mkdir()
+    shutil.copy2(files[0], source)
+    first = ingest.order_status_history_merge(spark, data_dir, 1, out, str(source)).count()
+    for f in files[1:]:
+        shutil.copy2(f, source)
+    resumed = spark_rows(ingest.order_status_history_merge(spark, data_dir, 1, out, str(source)))
+    assert 0 < first < len(resumed)
+    assert_same(resumed, duck_rows(duck(data_dir), ingest.ORDER_STATUS_HISTORY_MERGE_SQL))
 
 
 def test_merge_newest_update_wins(spark, tmp_path):
@@ -160,9 +179,6 @@ def test_json_payload_rows(spark):
 
 def test_ingest_orders_resumes_over_new_files(spark, data_root, tmp_path):
     import os
-    import shutil
-
-    from tests.test_streaming import split_table
 
     data_dir = f"{data_root}/odd"
     files = split_table(f"{data_dir}/purchase_order.parquet", str(tmp_path / "parts"), 3)
