@@ -2,7 +2,10 @@
 
 A small network reads the two words before and the two after a hidden word and
 predicts that word. The sum of the log-probabilities of all words scores a text.
-Frequent words are tokens of their own; the others share a token by their ending.
+Frequent words are tokens of their own. For any other word the network predicts
+its ending, and the word's share of all words with that ending does the rest, so
+every word of the corpus has its own probability. The table of these words grows
+with the corpus; it stays in Spark and is joined to the words of the texts.
 
 Word counts and the network both cover the whole corpus. Every task trains a
 copy of the network on all its documents, starting from weights fitted to a
@@ -20,33 +23,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import WordHasher, text_slices, word_bounds
+from orderlens.session import work_dir
 
 FREQUENT, ENDINGS, WIDTH = 96, 32, 16
 TOKENS = FREQUENT + ENDINGS
 OFFSETS = (-2, -1, 1, 2)
 STEP_WORDS = 8192
+BLOCK_WORDS = 2_000_000
+BLOCK = "doc_ids array<long>, n_tokens array<long>, sums array<double>, n_rare array<long>, places binary, words array<long>"
 
 
-def word_tokens(texts: pa.Array, hasher: WordHasher, frequent: np.ndarray) -> Iterator[np.ndarray]:
-    """Per row the tokens of its words; ``frequent`` holds sorted hashes of the words with a token of their own."""
+def word_keys(texts: pa.Array, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each word of all rows, and the number of words per row. The ending is in the lowest bits of a key."""
+    keys, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for data, offsets in text_slices(texts):
         hashes, first = hasher(data, offsets)
         starts, ends = word_bounds(data, offsets)
         last, before = data[ends - 1].astype(np.int64) | 32, data[np.maximum(ends - 2, starts)].astype(np.int64) | 32
-        tokens = FREQUENT + (last * 31 + before * 7) % ENDINGS
-        if len(frequent):
-            at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-            tokens = np.where(frequent[at] == hashes, at, tokens)
-        for lo, hi in zip(first[:-1], first[1:]):
-            yield tokens[lo:hi]
+        keys.append(hashes - hashes % np.uint64(ENDINGS) + ((last * 31 + before * 7) % ENDINGS).astype(np.uint64))
+        sizes.append(np.diff(first))
+    return np.concatenate(keys), np.concatenate(sizes)
 
 
-def windows(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all rows, and beside each its four neighbours; TOKENS stands for the edge of a text."""
-    edge = np.full(2, TOKENS, np.int64)
-    flat = np.concatenate([edge, *[part for row in rows for part in (row, edge)]])
-    at = np.flatnonzero(flat != TOKENS)
-    return flat[at], np.stack([flat[at + k] for k in OFFSETS])
+def word_tokens(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The token of each word; ``frequent`` holds the sorted keys of the words with a token of their own."""
+    tokens = FREQUENT + (keys % np.uint64(ENDINGS)).astype(np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+        tokens = np.where(frequent[at] == keys, at, tokens)
+    return tokens
+
+
+def windows(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all rows, and beside each its four neighbours; TOKENS stands for the edge of a text."""
+    at = np.arange(len(tokens)) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    flat = np.full(len(tokens) + 2 * len(sizes) + 2, TOKENS, np.int64)
+    flat[at] = tokens
+    return tokens, np.stack([flat[at + k] for k in OFFSETS])
 
 
 @dataclass
@@ -103,8 +116,22 @@ class WindowNetwork:
         return found
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all texts."""
+@dataclass
+class Vocabulary:
+    """Every word of a corpus.
+
+    ``frequent`` holds the sorted keys of the words with a token of their own,
+    ``counts`` (word, n) all words. A word that occurs n times has the share
+    (2n + 1) / exp(spread) of its ending; 1 / exp(spread) is left for unseen words.
+    """
+
+    frequent: np.ndarray
+    spread: np.ndarray
+    counts: DataFrame
+
+
+def count_words(docs: DataFrame) -> Vocabulary:
+    """The vocabulary of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = WordHasher(), [], 0
@@ -114,30 +141,38 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
             return pa.RecordBatch.from_arrays([words.view(np.int64), n], names=["word", "n"])
 
         for batch in batches:
-            for data, offsets in text_slices(batch.column(0)):
-                held.append(hasher(data, offsets)[0])
+            for at in range(0, batch.num_rows, 500):
+                held.append(word_keys(batch.column(0).slice(at, 500), hasher)[0])
                 size += len(held[-1])
                 if size > 8_000_000:
                     yield counted()
                     held, size = [], 0
         yield counted()
 
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    return np.sort(top["word"].to_numpy().view(np.uint64))
+    spark, path = docs.sparkSession, f"{work_dir(docs.sparkSession, 'likelihoods')}/counts"
+    docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = spark.read.schema("word long, n long").parquet(path)
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()["word"].to_numpy()
+    rare = counts.where(~F.col("word").isin(top.tolist())) if len(top) else counts
+    spread = np.zeros(ENDINGS)
+    for ending, weight in rare.groupBy(F.col("word").bitwiseAND(ENDINGS - 1)).agg(F.sum(2 * F.col("n") + 1)).collect():
+        spread[ending] = np.log(weight + 1)
+    return Vocabulary(np.sort(top.view(np.uint64)), spread, counts)
 
 
-def train_network(docs: DataFrame, first_documents: int = 400, rate: float = 4.0) -> tuple[WindowNetwork, np.ndarray]:
-    """The network and the frequent words of ``docs`` (text).
+def train_network(docs: DataFrame, first_documents: int = 400, rate: float = 4.0) -> tuple[WindowNetwork, Vocabulary]:
+    """The network and the vocabulary of ``docs`` (text).
 
     The starting weights come from ``first_documents`` texts, chosen by a hash;
     then every task goes over all its texts once.
     """
     docs = docs.select("text").where("length(text) > 0")
-    frequent = frequent_words(docs)
+    vocabulary = count_words(docs)
+    frequent = vocabulary.frequent
     chosen = docs.orderBy(F.xxhash64("text"), "text").limit(first_documents).toArrow()["text"]
     start = WindowNetwork.fresh()
-    words, around = windows(list(word_tokens(chosen, WordHasher(), frequent)))
+    keys, sizes = word_keys(chosen, WordHasher())
+    words, around = windows(word_tokens(keys, frequent), sizes)
     for _ in range(8):
         start.train(words, around, 2 * rate)
 
@@ -145,7 +180,8 @@ def train_network(docs: DataFrame, first_documents: int = 400, rate: float = 4.0
         own, hasher, n = WindowNetwork.from_values(start.values()), WordHasher(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
-                words, around = windows(list(word_tokens(whole.column(0).slice(at, 500), hasher, frequent)))
+                keys, sizes = word_keys(whole.column(0).slice(at, 500), hasher)
+                words, around = windows(word_tokens(keys, frequent), sizes)
                 own.train(words, around, rate)
                 n += len(words)
         values = own.values().astype(float)
@@ -155,33 +191,74 @@ def train_network(docs: DataFrame, first_documents: int = 400, rate: float = 4.0
     values = copies.where("n > 0").toArrow().sort_by("at")
     if values.num_rows:
         start = WindowNetwork.from_values(values["value"].to_numpy() / values["n"].to_numpy())
-    return start, frequent
+    return start, vocabulary
 
 
-def score_texts(docs: DataFrame, network: WindowNetwork, frequent: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, network: WindowNetwork, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, n_tokens, log_likelihood, mean_log_likelihood) for every row of ``docs`` (doc_id, text).
 
     Null texts and those without words have 0 tokens, a sum of 0 and no mean.
     Repeated rows are scored each; other columns are ignored.
+
+    Texts are scored in blocks. Each block asks for the counts of its different
+    words once, and keeps the places where they stand in its texts.
     """
-    weights = network.values()
+    spark, weights, frequent, spread = docs.sparkSession, network.values(), vocabulary.frequent, vocabulary.spread
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, hasher = WindowNetwork.from_values(weights), WordHasher()
+        known, hasher, held, size = WindowNetwork.from_values(weights), WordHasher(), [], 0
+
+        def block() -> pa.RecordBatch:
+            ids, *columns, keys = zip(*held)
+            words, places = np.unique(np.concatenate(keys), return_inverse=True)
+            lists = [pa.concat_arrays(ids), *[pa.array(np.concatenate(c)) for c in columns], pa.array(words.view(np.int64))]
+            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
+            lists.insert(4, pa.array([places.astype("<u4").tobytes()], pa.binary()))
+            return pa.RecordBatch.from_arrays(lists, names=["doc_ids", "n_tokens", "sums", "n_rare", "places", "words"])
+
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                rows = list(word_tokens(batch.column(1), hasher, frequent))
-                n = np.array([len(r) for r in rows])
-                total = np.concatenate(([0.0], np.cumsum(known.log_probabilities(*windows(rows)))))
-                ends = np.cumsum(n)
-                sums = total[ends] - total[ends - n]
-                means = pa.array(sums / np.maximum(n, 1), mask=n == 0)
-                yield pa.RecordBatch.from_arrays([batch.column(0), n, sums, means], names=["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
+                keys, n = word_keys(batch.column(1), hasher)
+                tokens = word_tokens(keys, frequent)
+                rare = tokens >= FREQUENT
+                logs = known.log_probabilities(*windows(tokens, n))
+                logs[rare] -= spread[tokens[rare] - FREQUENT]
+                held.append((batch.column(0), n, row_sums(logs, n), row_sums(rare, n), keys[rare]))
+                size += len(keys)
+                if size >= BLOCK_WORDS:
+                    yield block()
+                    held, size = [], 0
+        if held:
+            yield block()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, n_tokens long, log_likelihood double, mean_log_likelihood double"
-    )
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, n, sums, n_rare, places, at, counts in zip(*batch.columns):
+                n, places = n.values.to_numpy(), np.frombuffer(places.as_buffer(), "<u4")
+                shares = np.zeros(int(places.max(initial=0)) + 1)
+                if at.is_valid:
+                    shares[at.values.to_numpy()] = np.log(2 * counts.values.to_numpy() + 1)
+                sums = sums.values.to_numpy() + row_sums(shares[places], n_rare.values.to_numpy())
+                means = pa.array(sums / np.maximum(n, 1), mask=n == 0)
+                yield pa.RecordBatch.from_arrays([ids.values, n, sums, means], names=["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
+
+    path = f"{work_dir(spark, 'likelihoods')}/blocks"
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, BLOCK)
+    # Blocks are large rows, and readers hold a whole row group.
+    blocks.withColumn("block", F.monotonically_increasing_id()).write.option("parquet.block.size", 1 << 24).parquet(path)
+    blocks = spark.read.schema(f"{BLOCK}, block long").parquet(path)
+    asked = blocks.select("block", F.posexplode("words").alias("at", "word")).join(vocabulary.counts, "word")
+    counts = asked.groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("known"))
+    return blocks.drop("words").join(counts, "block", "left").select(
+        "doc_ids", "n_tokens", "sums", "n_rare", "places", F.col("known.at").alias("at"), F.col("known.n").alias("counts")
+    ).mapInArrow(complete, "doc_id long, n_tokens long, log_likelihood double, mean_log_likelihood double")
+
+
+def row_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``values`` that have these sizes."""
+    total, ends = np.concatenate(([0], np.cumsum(values))), np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
 
 
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
