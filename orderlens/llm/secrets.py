@@ -4,12 +4,15 @@ A credential often comes in parts: an identifier, a secret and the endpoint
 they open. An identifier is telling by itself, while a secret without a label,
 an account name or an endpoint could be anything. Weak parts are therefore
 joined by position with the parts that they complete, and reported only if one
-lies within the same scope. Everything is column expressions and joins.
+lies within the same scope. An account name and a key without a label are both
+weak, but complete each other. Everything is column expressions and joins.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,8 @@ from orderlens.session import work_dir
 class Part:
     """A kind of span. ``least`` is the smallest length of ``group``; shorter matches are dropped after matching.
 
-    With ``completes``, a span counts only if one of these kinds lies within the scope.
+    With ``completes``, a span counts only if one of these kinds lies within the scope and counts too.
+    Two kinds that name each other count together.
     """
 
     kind: str
@@ -38,9 +42,9 @@ DIRECT = (
     Part("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 WEAK = (
-    Part("key", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", completes=("access",)),
-    Part("account", r"(?i:\b(?:user|username|login|account))\x20*[:=]\x20*[A-Za-z0-9._@-]{3,64}", completes=("assign",)),
-    Part("endpoint", r"\b[a-z][a-z0-9+]{1,9}://[A-Za-z0-9._-]{3,200}(?::[0-9]{2,5})?", completes=("access", "assign")),
+    Part("key", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", completes=("access", "account")),
+    Part("account", r"(?i:\b(?:user|username|login|account))\x20*[:=]\x20*[A-Za-z0-9._@-]{3,64}", completes=("assign", "key")),
+    Part("endpoint", r"\b[a-z][a-z0-9+]{1,9}://[A-Za-z0-9._-]{3,200}(?::[0-9]{2,5})?", completes=("access", "assign", "key")),
 )
 SPAN = "array<struct<start:int,turn:int,end:int,kind:string>>"
 
@@ -72,8 +76,10 @@ def spans_of(text: Column, part: Part, turn: int) -> Column:
 def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), scope: int = 200, direct: tuple[Part, ...] = DIRECT, weak: tuple[Part, ...] = WEAK) -> DataFrame:
     """The ``keep`` columns of ``docs``, with ``base`` and ``spans``: arrays of (start, turn, end, kind).
 
-    base holds the direct spans, spans also the weak ones that complete a direct
-    span at most ``scope`` code points away and overlap none. Both are sorted by
+    base holds the direct spans, spans also the weak ones that overlap no direct
+    one and complete another span with at most ``scope`` code points between the
+    two. That is a direct span, a weak one that completes them in return, or a
+    weak one that counts for one of these reasons. Both are sorted by
     start, then in the order of the kinds. Null and empty texts have none;
     repeated rows are searched each; columns outside ``keep`` are ignored, and
     earlier ones named base or spans are replaced.
@@ -86,25 +92,33 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), scope: in
         F.sort_array(F.concat(*[spans_of(text, p, i) for i, p in enumerate(direct)])).alias("base"),
         F.concat(F.array().cast(SPAN), *[spans_of(text, p, len(direct) + i) for i, p in enumerate(weak)]).alias("candidates"),
     )
-    # Candidates count only beside a direct span, so most texts are done here.
+    # Candidates count only beside a direct span or in pairs, so most texts are done here.
     apart = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    pairs = [(a.kind, b.kind) for a, b in combinations(weak, 2) if a.kind in b.completes and b.kind in a.completes]
+    paired = [reduce(Column.__and__, [F.exists("candidates", lambda c: c["kind"] == kind) for kind in pair]) for pair in pairs]
     path = f"{work_dir(spark, 'secrets')}/found"
-    found.withColumn("candidates", F.when(F.size("base") > 0, apart).otherwise(F.array().cast(SPAN))).write.parquet(path)
+    found.withColumn("candidates", F.when(reduce(Column.__or__, paired, F.size("base") > 0), apart).otherwise(F.array().cast(SPAN))).write.parquet(path)
     found = spark.read.schema(found.schema).parquet(path)
 
-    def exploded(column: str) -> DataFrame:
-        return found.where(F.size("candidates") > 0).select("text_key", F.explode(column).alias("s")).select("text_key", "s.*").distinct()
+    def exploded(column: str | Column) -> DataFrame:
+        return found.where(F.size("candidates") > 0).select("text_key", F.explode(column).alias("s")).distinct()
+
+    def buckets(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope)))
 
-    anchors = exploded("base").select(
-        "text_key", F.col("kind").alias("anchor"), (F.col("start") - scope).alias("low"), (F.col("end") + scope).alias("high")
-    ).withColumn("bucket", F.explode(F.sequence(F.floor(F.col("low") / scope), F.floor(F.col("high") / scope))))
     completed = F.array(*[F.concat_ws(">", F.lit(p.kind), F.lit(kind)) for p in weak for kind in p.completes])
-    linked = (
-        exploded("candidates").withColumn("bucket", F.floor(F.col("start") / scope)).join(anchors, ["text_key", "bucket"])
-        .where(F.col("start").between(F.col("low"), F.col("high")) & F.array_contains(completed, F.concat_ws(">", "kind", "anchor")))
-        .select("text_key", F.struct("start", "turn", "end", "kind").alias("s")).distinct()
-        .groupBy("text_key").agg(F.collect_list("s").alias("linked"))
+    anchors = exploded(F.concat("base", "candidates")).withColumnRenamed("s", "anchor")
+    anchors = anchors.withColumn("bucket", buckets(F.col("anchor.start") - scope, F.col("anchor.end") + scope))
+    beside = (
+        exploded("candidates").withColumn("bucket", buckets(F.col("s.start"), F.col("s.end"))).join(anchors, ["text_key", "bucket"])
+        .where(F.array_contains(completed, F.concat_ws(">", "s.kind", "anchor.kind")))
+        .where(F.expr("s.start >= anchor.end or s.end <= anchor.start"))
+        .where((F.col("s.end") >= F.col("anchor.start") - scope) & (F.col("s.start") <= F.col("anchor.end") + scope))
+        .withColumn("sure", (F.col("anchor.turn") < len(direct)) | F.array_contains(completed, F.concat_ws(">", "anchor.kind", "s.kind")))
     )
+    sure = beside.where("sure").select("text_key", "s").distinct()
+    further = beside.where("not sure").join(sure.withColumnRenamed("s", "anchor"), ["text_key", "anchor"], "left_semi").select("text_key", "s")
+    linked = sure.union(further).distinct().groupBy("text_key").agg(F.collect_list("s").alias("linked"))
     alone = found.where(F.size("candidates") == 0).withColumn("spans", F.col("base"))
     joined = found.where(F.size("candidates") > 0).join(linked, "text_key", "left").withColumn(
         "spans", F.sort_array(F.concat("base", F.coalesce("linked", F.array().cast(SPAN))))
