@@ -20,8 +20,8 @@ from orderlens.llm.packing import pack_documents
 from orderlens.llm.secrets import find_secrets, masked
 from orderlens.session import work_dir
 
-# Text in a learned language takes about 3 bits a letter, a few words up to 5; foreign letters take 15 each.
-MOST_BITS_PER_LETTER = 6.0
+# Letters of a learned language take about 3 bits a UTF-8 byte, a few words up to 5; bytes of foreign letters take 15 each.
+MOST_BITS_PER_BYTE = 6.0
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those written in none of the languages that the corpus names."""
     found = identify_languages(_whole_rows(docs), learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_letter") <= MOST_BITS_PER_LETTER)).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

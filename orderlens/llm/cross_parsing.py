@@ -5,14 +5,15 @@ every substring. A document is cut greedily into the longest phrases found in
 the reference; the language whose reference needs the fewest phrases, each
 weighed by the bits that name its place there, is the document's.
 
-All automata are one table of transitions. A document is walked in lanes of a
-fixed number of letters side by side, so long texts cost no more per letter.
+Letters are spelled by their UTF-8 bytes, so every script keeps all its letters
+while the automata need few symbols. All automata are one table of transitions.
+A document is walked in lanes of a fixed number of symbols side by side, so long
+texts cost no more per letter.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LANE = 512
-SYMBOLS = 64
-GAP, UNKNOWN, END = 0, SYMBOLS - 2, SYMBOLS - 1
+GAP, NO_BYTE = 0, 255
 CUT = 1 << 30
 UNDETERMINED = "und"
 
@@ -57,17 +57,20 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def phrase_table(codes: list[int]) -> np.ndarray:
-    """Next state by state and symbol; CUT is added where a phrase ends before the symbol and a new one begins."""
+def phrase_table(codes: list[int], symbols: int = 256) -> np.ndarray:
+    """Next state by state and symbol; CUT is added where a phrase ends before the symbol and a new one begins.
+
+    The last symbol stands for the end of a text and changes nothing.
+    """
     moves = suffix_automaton(codes)
-    start = np.zeros(SYMBOLS, np.int64)
+    start = np.zeros(symbols, np.int64)
     for c, target in moves[0].items():
         start[c] = target
     table = np.tile(start + CUT, (len(moves), 1))
     for state, by_symbol in enumerate(moves):
         for c, target in by_symbol.items():
             table[state, c] = target
-    table[:, END] = np.arange(len(moves))
+    table[:, -1] = np.arange(len(moves))
     return table.astype(np.int32)
 
 
@@ -80,9 +83,9 @@ class LanguageModel:
     table: np.ndarray
 
     def spell(self, text: str) -> tuple[np.ndarray, int]:
-        """Symbols of a text, runs of non-letters being one gap, and its number of letters."""
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = self.symbol_of[points]
+        """Symbols of a text, runs of non-letters being one gap, and how many of them spell letters."""
+        codes = self.symbol_of[code_points(text)].view(np.uint8)
+        codes = codes[codes != self.table.shape[1] - 1]
         keep = codes != GAP
         n = int(np.count_nonzero(keep))
         keep[1:] |= codes[:-1] != GAP
@@ -91,7 +94,8 @@ class LanguageModel:
     def phrases(self, spelled: list[np.ndarray]) -> np.ndarray:
         """Number of phrases per text and language; each lane begins a new phrase."""
         lanes = np.array([-(-len(s) // LANE) for s in spelled], np.int64)
-        grid = np.full((int(lanes.sum()), LANE), END, np.uint8)
+        symbols = self.table.shape[1]
+        grid = np.full((int(lanes.sum()), LANE), symbols - 1, np.uint8)
         flat, at = grid.ravel(), (np.cumsum(lanes) - lanes) * LANE
         for s, begin in zip(spelled, at):
             flat[begin : begin + len(s)] = s
@@ -101,8 +105,8 @@ class LanguageModel:
         for k, start in enumerate(self.starts):
             state = np.full(columns.shape[1], start, np.int32)
             cuts = np.ones(columns.shape[1], np.int32)
-            for symbols in columns:
-                state = flat_table[state * SYMBOLS + symbols]
+            for column in columns:
+                state = flat_table[state * symbols + column]
                 cuts += state >> 30
                 state &= CUT - 1
             total = np.concatenate(([0], np.cumsum(cuts)))
@@ -110,16 +114,31 @@ class LanguageModel:
         return found
 
 
-def symbol_table(samples: list[str]) -> np.ndarray:
-    """Symbol per code point (case ignored): the most frequent letters of the samples have their own, others share one."""
-    counts = Counter(c for text in samples for c in text.lower() if c.isalpha())
-    known = {c: i for i, (c, _) in enumerate(sorted(counts.most_common(UNKNOWN - 1)), GAP + 1)}
-    letters = np.fromiter((chr(p).isalpha() for p in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
-    symbols = np.where(letters, UNKNOWN, GAP).astype(np.uint8)
-    for p in range(0x3000):
-        if letters[p]:
-            symbols[p] = known.get(chr(p).lower()[0], UNKNOWN)
-    return symbols
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def symbol_table(samples: list[str]) -> tuple[np.ndarray, int]:
+    """Four symbols per code point, as one number, and the number of symbols.
+
+    They stand for the UTF-8 bytes of a letter (case ignored), filled up with the
+    last symbol. Bytes that no sample holds can be in no phrase, so they share
+    the last but one.
+    """
+    spelled = np.full((sys.maxunicode + 1, 4), NO_BYTE, np.uint8)
+    spelled[:, 0] = GAP
+    for p in range(sys.maxunicode + 1):
+        if chr(p).isalpha():
+            letter = chr(p).lower()[0].encode()
+            spelled[p, : len(letter)] = list(letter)
+    seen = np.zeros(256, bool)
+    for text in samples:
+        seen[spelled[code_points(text)]] = True
+    seen[[GAP, NO_BYTE]] = False
+    symbols = int(np.count_nonzero(seen)) + 3
+    symbol_of = np.where(seen, np.cumsum(seen), symbols - 2).astype(np.uint8)
+    symbol_of[[GAP, NO_BYTE]] = GAP, symbols - 1
+    return symbol_of[spelled].view(np.uint32).ravel(), symbols
 
 
 def learn_languages(docs: DataFrame, per_language: int = 60, characters: int = 25_000) -> LanguageModel:
@@ -135,13 +154,13 @@ def learn_languages(docs: DataFrame, per_language: int = 60, characters: int = 2
     by_language: dict[str, list[str]] = {}
     for row in rows:
         by_language.setdefault(row["lang"], []).append(row["text"])
-    symbols = symbol_table([t[:characters] for texts in by_language.values() for t in texts])
-    model = LanguageModel(sorted(by_language), symbols, np.zeros(0, np.int32), np.zeros(0), np.zeros((0, SYMBOLS), np.int32))
+    symbol_of, symbols = symbol_table([t for texts in by_language.values() for t in texts])
+    model = LanguageModel(sorted(by_language), symbol_of, np.zeros(0, np.int32), np.zeros(0), np.zeros((0, symbols), np.int32))
     starts, bits, tables, size = [], [], [], 0
     for language in model.languages:
         share = -(-characters // len(by_language[language]))
         spelled = np.concatenate([model.spell(t)[0][:share] for t in by_language[language]])
-        table = phrase_table(spelled.tolist())
+        table = phrase_table(spelled.tolist(), symbols)
         starts.append(size)
         tables.append(table + size)
         bits.append(np.log2(len(spelled) + 2))
@@ -152,7 +171,7 @@ def learn_languages(docs: DataFrame, per_language: int = 60, characters: int = 2
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred, a score (0 to 1) and bits_per_letter for each whole text.
+    """``docs`` with lang_pred, a score (0 to 1) and bits_per_byte (UTF-8 bytes of letters) for each whole text.
 
     lang_pred is a learned language, or ``und`` with score 0 if the text is null
     or has no letter, or if no language was learned. The score is the winner's
@@ -160,7 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the language that sorts first. All other columns stay, but for
     earlier ones of these names, which are replaced.
     """
-    added = ["lang_pred", "score", "bits_per_letter"]
+    added = ["lang_pred", "score", "bits_per_byte"]
     kept = docs.drop(*added)
     types = (T.StringType(), T.DoubleType(), T.DoubleType())
     schema = T.StructType([*kept.schema, *[T.StructField(n, t) for n, t in zip(added, types)]])
@@ -189,7 +208,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _spelled_groups(model: LanguageModel, texts: pa.Array, limit: int = 2_000_000) -> Iterator[tuple[list[np.ndarray], list[int]]]:
-    """Spelled texts and their letter counts, in groups of about ``limit`` symbols."""
+    """Spelled texts and the byte counts of their letters, in groups of about ``limit`` symbols."""
     spelled, letters, size = [], [], 0
     for text in texts:
         codes, n = model.spell(text.as_py() or "")
