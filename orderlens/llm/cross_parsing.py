@@ -141,25 +141,33 @@ def symbol_table(samples: list[str]) -> tuple[np.ndarray, int]:
     return symbol_of[spelled].view(np.uint32).ravel(), symbols
 
 
+def stretch(codes: np.ndarray, size: int, turn: int) -> np.ndarray:
+    """``size`` codes in a row, or all if there are fewer; ``turn`` decides where they begin."""
+    begin = turn % max(1, len(codes) - size + 1)
+    return codes[begin : begin + size]
+
+
 def learn_languages(docs: DataFrame, per_language: int = 60, characters: int = 25_000) -> LanguageModel:
     """Reference texts of at most ``characters`` symbols from at most ``per_language`` documents a language.
 
     ``docs`` holds text and lang; rows without either are left out. Documents
-    are chosen by a hash of their text, one of each set of equal texts.
+    are chosen by a hash of their text, one of each set of equal texts. A long one
+    gives a stretch that begins where the hash says, so that shared headers don't
+    fill the reference.
     """
     texts = docs.where("lang is not null and length(text) > 0").select("lang", "text").withColumn("turn", F.xxhash64("text"))
     by_turn = Window.partitionBy("lang").orderBy("turn")
     chosen = texts.select("lang", "turn").distinct().withColumn("rank", F.row_number().over(by_turn)).where(F.col("rank") <= per_language)
-    rows = texts.join(F.broadcast(chosen), ["lang", "turn"]).groupBy("lang", "rank").agg(F.min("text").alias("text")).orderBy("lang", "rank").collect()
-    by_language: dict[str, list[str]] = {}
+    rows = texts.join(F.broadcast(chosen), ["lang", "turn"]).groupBy("lang", "rank").agg(F.min("text").alias("text"), F.min("turn").alias("turn")).orderBy("lang", "rank").collect()
+    by_language: dict[str, list[tuple[str, int]]] = {}
     for row in rows:
-        by_language.setdefault(row["lang"], []).append(row["text"])
-    symbol_of, symbols = symbol_table([t for texts in by_language.values() for t in texts])
+        by_language.setdefault(row["lang"], []).append((row["text"], row["turn"]))
+    symbol_of, symbols = symbol_table([row["text"] for row in rows])
     model = LanguageModel(sorted(by_language), symbol_of, np.zeros(0, np.int32), np.zeros(0), np.zeros((0, symbols), np.int32))
     starts, bits, tables, size = [], [], [], 0
     for language in model.languages:
         share = -(-characters // len(by_language[language]))
-        spelled = np.concatenate([model.spell(t)[0][:share] for t in by_language[language]])
+        spelled = np.concatenate([stretch(model.spell(text)[0], share, turn) for text, turn in by_language[language]])
         table = phrase_table(spelled.tolist(), symbols)
         starts.append(size)
         tables.append(table + size)
