@@ -22,6 +22,8 @@ from orderlens.session import work_dir
 
 # Letters of a learned language take about 3 bits a UTF-8 byte, a few words up to 5; bytes of foreign letters take 15 each.
 MOST_BITS_PER_BYTE = 6.0
+# In shorter texts a name, a number or an unseen word can cost as much as a foreign language.
+LEAST_BYTES_TO_REJECT = 64
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -36,9 +38,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those written in none of the languages that the corpus names."""
+    """Drop documents without letters, and those written in none of the languages that the corpus names.
+
+    Texts too short to tell stay.
+    """
     found = identify_languages(_whole_rows(docs), learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)).select("row.*")
+    foreign = (F.col("bits_per_byte") > MOST_BITS_PER_BYTE) & (F.col("letter_bytes") >= LEAST_BYTES_TO_REJECT)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & ~foreign).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

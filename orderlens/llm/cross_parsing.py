@@ -179,7 +179,7 @@ def learn_languages(docs: DataFrame, per_language: int = 60, characters: int = 2
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred, a score (0 to 1) and bits_per_byte (UTF-8 bytes of letters) for each whole text.
+    """``docs`` with lang_pred, a score (0 to 1), letter_bytes (UTF-8 bytes of letters) and bits_per_byte for each whole text.
 
     lang_pred is a learned language, or ``und`` with score 0 if the text is null
     or has no letter, or if no language was learned. The score is the winner's
@@ -187,17 +187,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the language that sorts first. All other columns stay, but for
     earlier ones of these names, which are replaced.
     """
-    added = ["lang_pred", "score", "bits_per_byte"]
+    added = ["lang_pred", "score", "letter_bytes", "bits_per_byte"]
     kept = docs.drop(*added)
-    types = (T.StringType(), T.DoubleType(), T.DoubleType())
+    types = (T.StringType(), T.DoubleType(), T.LongType(), T.DoubleType())
     schema = T.StructType([*kept.schema, *[T.StructField(n, t) for n, t in zip(added, types)]])
     at, shared = kept.columns.index("text"), docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(**shared.value)
         for batch in batches:
-            names, scores, costs = [], [], []
+            names, scores, sizes, costs = [], [], [], []
             for spelled, n in _spelled_groups(known, batch.column(at)):
+                sizes += n
                 bits = known.phrases(spelled) * known.bits if known.languages else np.zeros((len(n), 0))
                 for row, letters in zip(bits, n):
                     if letters and known.languages:
@@ -209,7 +210,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         names.append(UNDETERMINED)
                         scores.append(0.0)
                         costs.append(None)
-            columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(costs, pa.float64())]
+            columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(sizes, pa.int64()), pa.array(costs, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *added])
 
     return kept.mapInArrow(identify, schema)
