@@ -48,10 +48,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, and one of equal rows."""
-    first = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    rows = _whole_rows(docs).withColumn("doc_id", F.col("row.doc_id")).join(first, "doc_id", "left_semi")
-    return rows.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    """Keep the document with the smallest doc_id of each group of near copies, and one of equal rows.
+
+    Documents without a doc_id take part too, as if they came after all others.
+    """
+    # A text without an id goes by its hash, above any other id.
+    known_as = F.coalesce("row.doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+    rows = _whole_rows(docs).withColumn("doc_id", known_as)
+    first = near_copy_groups(rows).where("doc_id = component_id").select("doc_id").distinct()
+    return rows.join(first, "doc_id", "left_semi").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

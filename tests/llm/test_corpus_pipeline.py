@@ -15,3 +15,12 @@ def test_short_texts_are_not_taken_for_foreign(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {*range(20), 100, 103}
+
+
+def test_documents_without_an_id_stay_unless_they_are_copies(spark):
+    rng = random.Random(10)
+    first, second, third = (" ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(200)) for _ in range(3))
+    rows = [(1, first), (None, first + " more"), (None, second), (None, second), (None, third), (2, "short text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (None, second), (None, third), (2, "short text")], key=str)
