@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import DateLike, created_between, within_days
@@ -99,3 +99,9 @@ def orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         *orders.columns,
         *[F.coalesce(m, F.lit(0)).cast(kind).alias(m) for m, kind in kinds.items() if m in totals.columns],
     )
+
+
+def rate_percent(part: str, whole: str) -> Column:
+    """``part`` as a percentage of ``whole``, rounded half up to 2 decimals; null when there is no whole."""
+    rate = F.try_divide(F.col(part).cast("decimal(20,0)") * 100, F.col(whole).cast("decimal(20,0)"))
+    return F.round(rate, 2).cast("decimal(10,2)")

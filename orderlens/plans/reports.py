@@ -19,7 +19,7 @@ from orderlens.functions.text import tax_id_root
 from orderlens.operators.calendar import truncate_date
 from orderlens.operators.relational import count_sum, lookup, money_sum
 from orderlens.operators.stats import exact_median
-from orderlens.plans.common import item_columns, items_in_range, items_of_orders, order_rollup, orders_in_range, orders_with_totals
+from orderlens.plans.common import item_columns, items_in_range, items_of_orders, order_rollup, orders_in_range, orders_with_totals, rate_percent
 from orderlens.session import work_dir
 from orderlens.tables import OrderData
 
@@ -45,10 +45,9 @@ def order_kpis(
         count_sum("units").alias("total_units"),
         money_sum("value").alias("total_value"),
     )
-    rate = F.try_divide(F.col("approved_orders").cast("decimal(20,0)") * 100, F.col("total_orders").cast("decimal(20,0)"))
     return totals.select(
         "total_orders", "approved_orders", "inconsistent_orders",
-        F.round(rate, 2).cast("decimal(10,2)").alias("approval_rate"), "total_units", "total_value",
+        rate_percent("approved_orders", "total_orders").alias("approval_rate"), "total_units", "total_value",
     )
 
 

@@ -54,7 +54,8 @@ def test_other_months_items_go_before_the_first_item_shuffle(spark, data_root, q
 
 def test_hot_monitor_is_split_across_tasks(spark, data_root):
     text = plan(m.monitor_edge_trigger(spark, f"{data_root}/sf0.01"))
-    assert "rangepartitioning(task_id" in text
+    # Runs are ordered within a task and day; only one row per day is ordered within a whole task.
+    assert re.search(r"Window \[.*\], \[task_id#\d+, __chunk#\d+\], \[tick", text)
     assert not re.search(r"Window \[.*\], \[task_id#\d+\], \[tick", text)
 
 
