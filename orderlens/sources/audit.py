@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,50 +36,47 @@ FOREIGN_KEYS = [
 ]
 
 
-def _result(name: str, table: str, kind: str, violations) -> DataFrame:
-    return violations.select(
-        F.lit(name).alias("constraint"), F.lit(table).alias("table_name"), F.lit(kind).alias("kind"),
-        F.col("violations").cast("bigint").alias("violations"),
-    )
+def declared_keys(table: str) -> list[tuple[str, str, list[str]]]:
+    """(constraint, target, columns) of every rule on ``table``.
 
+    Rules with one target share their keys: a foreign key looks for its values among the keys of its parent.
+    """
+    keys = [(f"{t}.{','.join(cols)}:{kind}", f"{t}.{','.join(cols)}", cols) for kind, rules in (("pk", PRIMARY_KEYS), ("unique", UNIQUE_KEYS)) for t, cols in rules if t == table]
+    required = [(f"{t}.{c}:not_null", f"{t}.{c}:not_null", [c]) for t, cols in REQUIRED for c in cols if t == table]
+    return keys + required + [(f"{t}.{c}:fk", f"{parent}.{key}", [c]) for t, c, parent, key in FOREIGN_KEYS if t == table]
 
-def key_violations(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows whose key occurs more than once or has a null part (one-row frame).
 
-    Counted from the per-key aggregate (partial aggregation), never by
-    gathering a key's rows.
-    """
-    any_null = F.lit(False)
-    for c in columns:
-        any_null = any_null | F.col(c).isNull()
-    per_key = df.select(*columns, any_null.alias("has_null")).groupBy(*columns, "has_null").agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("has_null") | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("violations")
-    )
+def key_rows(df: DataFrame, table: str) -> DataFrame:
+    """(target, key, constraint) for each value that a rule on ``table`` looks at, from one pass over its rows."""
+    found = []
+    for constraint, target, columns in declared_keys(table):
+        row = F.struct(F.lit(target).alias("target"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key"), F.lit(constraint).alias("constraint"))
+        column = F.col(columns[0])
+        found.append(F.when(column.isNull(), row) if constraint.endswith(":not_null") else F.when(column.isNotNull(), row) if constraint.endswith(":fk") else row)
+    return df.select(F.explode(F.array_compact(F.array(*found))).alias("r")).select("r.*")
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the declared primary, unique, not-null and foreign keys, one row per constraint."""
+    """Violations of the declared primary, unique, not-null and foreign keys, one row per constraint.
+
+    Each table is read once. All its keys and references are counted together,
+    first per task, so a value that very many rows share takes one row a task.
+    """
     data = OrderData(spark, data_dir)
-    parts = []
-    for table, cols in PRIMARY_KEYS:
-        parts.append(_result(f"{table}.{','.join(cols)}:pk", table, "pk", key_violations(data.table(table), cols)))
-    for table, cols in UNIQUE_KEYS:
-        parts.append(_result(f"{table}.{','.join(cols)}:unique", table, "unique", key_violations(data.table(table), cols)))
-    for table, cols in REQUIRED:
-        df = data.table(table)
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            parts.append(_result(f"{table}.{c}:not_null", table, "not_null", counts.select(F.col(c).alias("violations"))))
-    for table, col, parent, parent_col in FOREIGN_KEYS:
-        child = data.table(table).where(F.col(col).isNotNull()).select(F.col(col).alias("k"))
-        keys = data.table(parent).select(F.col(parent_col).alias("k")).distinct()
-        orphans = child.join(keys, "k", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(_result(f"{table}.{col}:fk", table, "fk", orphans))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = [t for t, _ in PRIMARY_KEYS]
+    rows = reduce(DataFrame.union, [key_rows(data.table(t), t) for t in tables])
+    counts = rows.groupBy("target", "key", "constraint").agg(F.count(F.lit(1)).alias("n"))
+    # A key has one entry per rule that looks at it.
+    together = counts.groupBy("target", "key").agg(F.collect_list(F.struct("constraint", "n")).alias("uses"))
+    known = F.exists("uses", lambda u: u["constraint"].endswith(":pk"))
+    repeated = F.exists("key", lambda k: k.isNull()) | (F.col("use.n") > 1)
+    broken = F.when(F.col("use.constraint").endswith(":fk"), ~F.col("known")).otherwise(F.col("use.constraint").endswith(":not_null") | repeated)
+    violations = together.select("key", known.alias("known"), F.explode("uses").alias("use")).where(broken)
+    violations = violations.groupBy(F.col("use.constraint").alias("constraint")).agg(F.sum("use.n").alias("violations"))
+    rules = [(name, t, name.rsplit(":", 1)[1]) for t in tables for name, _, _ in declared_keys(t)]
+    return spark.createDataFrame(rules, "constraint string, table_name string, kind string").join(violations, "constraint", "left").select(
+        "constraint", "table_name", "kind", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def constraint_audit_sql() -> str:

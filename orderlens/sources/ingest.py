@@ -9,7 +9,7 @@ from orderlens.session import work_dir
 from orderlens.tables import ORDER_STATUSES, SCHEMAS, OrderData
 
 
-def _reasons(checks: list[tuple[Column, str]]) -> Column:
+def reasons_of(checks: list[tuple[Column, str]]) -> Column:
     """Comma-separated reasons of the failed checks (null when all pass)."""
     failed = [F.when(~F.coalesce(cond, F.lit(False)), F.lit(reason)) for cond, reason in checks]
     text = F.concat_ws(",", *failed)
@@ -56,7 +56,7 @@ def ingest_orders(
     stream = reader.parquet(path)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", _reasons(order_checks()))
+        checked = batch.withColumn("reason", reasons_of(order_checks()))
         checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
             f"{out_dir}/staged/batch={batch_id}"
         )
@@ -116,7 +116,7 @@ def ingest_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     versions = joined.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     checked = joined.join(versions, "id", "left").withColumn(
         "reason",
-        _reasons(item_checks(F.col("order_month").isNotNull()) + [(F.col("versions") <= 1, "conflicting copies")]),
+        reasons_of(item_checks(F.col("order_month").isNotNull()) + [(F.col("versions") <= 1, "conflicting copies")]),
     )
     valid = checked.where(F.col("reason").isNull()).select(*schema.names, "order_month")
     valid.write.mode("overwrite").partitionBy("order_month").parquet(f"{out_dir}/items")
