@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import decimal
+
 import pytest
 
+from orderlens.plans import branch_reports as b
 from orderlens.plans import reports as r
+from tests.fixtures import ts, write_tables
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
 CASES = {
@@ -22,6 +26,7 @@ CASES = {
     "case_resolution_times": (r.case_resolution_times, r.CASE_RESOLUTION_TIMES_SQL),
     "company_roots": (r.company_roots, r.COMPANY_ROOTS_SQL),
     "measures_by_dimensions": (r.measures_by_dimensions, r.MEASURES_BY_DIMENSIONS_SQL),
+    "customer_order_reports": (b.customer_order_reports, b.CUSTOMER_ORDER_REPORTS_SQL),
     "order_extract_export": (r.order_extract_export, r.ORDER_EXTRACT_EXPORT_SQL),
 }
 
@@ -77,3 +82,16 @@ def test_approx_quantiles_within_rank_error(spark, data_root, folder):
 def test_daily_status_total_of_an_empty_range(spark, data_root):
     rows = r.daily_status_report(spark, f"{data_root}/odd", "1999-01-01", "1999-01-02").collect()
     assert [tuple(row) for row in rows] == [(None, None, 3, 0, 0, 0, 0)]
+
+
+def test_branch_report_texts(spark):
+    orders = [{"id": i, "customer_id": 1 + i // 16, "created_at": ts("2026-06-29 23:59:59"), "status": "APPROVED" if i % 16 == 0 else "PENDING"} for i in range(32)]
+    orders += [{"id": 100, "customer_id": 1, "created_at": ts("2026-06-30 00:00:00"), "status": "PENDING"}, {"id": 101, "customer_id": 9, "created_at": ts("2026-06-29 08:00:00"), "status": "PENDING"}]
+    items = [{"id": 1, "purchase_order_id": 0, "status": "PENDING", "value_price_total": decimal.Decimal("1234.50")}] * 2
+    branches = [{"id": 1, "name": " Loja Ação/Sul (nº 2)  "}, {"id": 2, "name": "***"}]
+    folder = write_tables(spark, {"purchase_order": orders, "order_item": items, "customer_branch": branches})
+    found = {(x.customer_id, x.period): x for x in b.customer_order_reports(spark, folder).collect()}
+    assert sorted(found) == [(i, p) for i in (1, 2) for p in ("last_days", "this_month", "today")]
+    today = found[1, "today"]
+    assert (today.approved, today.total_value, today.file_name) == ("1 (6.2%)", "R$ 1,234.50", "Loja_AçãoSul_nº_2_1.pdf")
+    assert found[2, "last_days"][3:] == ("1 (6.2%)", "R$ 0.00", "22/06/2026 a 29/06/2026", "relatorio_2.pdf")
