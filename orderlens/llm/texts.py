@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 STEP = 0x9E3779B97F4A7C15
 STEP_INVERSE = pow(STEP, -1, 1 << 64)
+# Weights of the first words of a shingle; later ones follow from mix().
 SHINGLE_FACTORS = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)
 
 
@@ -86,12 +87,18 @@ class WordHasher:
         return hashes, np.searchsorted(starts, offsets)
 
 
+def shingle_factors(width: int) -> list[np.uint64]:
+    """An odd weight per word of a shingle, so that order counts, for shingles of any width."""
+    further = mix(np.arange(1, max(0, width - len(SHINGLE_FACTORS)) + 1, dtype=np.uint64)) | np.uint64(1)
+    return [*(np.uint64(x) for x in SHINGLE_FACTORS[:width]), *further]
+
+
 def shingle_sets(texts: pa.Array, width: int, hasher: WordHasher) -> Iterator[np.ndarray]:
     """Per row the sorted distinct hashes of its ``width``-word shingles.
 
     A row with fewer words has its whole word sequence as its one shingle; a row without words, or null, has none.
     """
-    factors = [np.uint64(x) for x in SHINGLE_FACTORS[:width]]
+    factors = shingle_factors(width)
     for data, offsets in text_slices(texts):
         words, first = hasher(data, offsets)
         n = max(0, len(words) - width + 1)

@@ -8,8 +8,11 @@ All URLs of a batch are read side by side.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 URLS_AT_ONCE = 16_384
+# Texts that are canonical as they stand, save for the steps of a path.
+PLAIN = re.compile(r"[a-z0-9/_.~-]*(?<!\.)", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,33 @@ DOMAIN_RULES = (
     DomainRule("block", "net"), DomainRule("allow", "example.net", "/en/"),
     DomainRule("block", "example.com", "/de/"), DomainRule("allow", "org", "/fr/"),
 )
-# Where no domain rule fits: advertising and tracking hosts, and files that hold no prose.
-BLOCKED_PATTERNS = (
-    "ads.*", "*.ads.*", "*ads-track.*", "tracker.*", "*.tracker.*", "*/login*", "*/cart*",
-    "*.jpg", "*.jpeg", "*.png", "*.gif", "*.zip", "*.exe", "*.mp4",
-)
+BLOCKED_PATTERNS = Path(__file__).with_name("blocked_urls.txt")
+
+
+def read_patterns(path: str | Path) -> tuple[str, ...]:
+    """Patterns of a text file, one per line; lines that begin with # are comments."""
+    lines = Path(path).read_text(encoding="utf-8").splitlines()
+    return tuple(line.strip() for line in lines if line.strip() and not line.startswith("#"))
+
+
+def canonical(host: str, path: str) -> bytes:
+    """Host and path as one text that is the same for all spellings of an address.
+
+    Escaped characters are decoded, A-Z lower-cased, a port and a final dot of the host dropped, and empty, ``.`` and ``..`` steps
+    of the path resolved.
+    """
+    if PLAIN.fullmatch(host) and PLAIN.fullmatch(path) and "//" not in path and "/." not in path:
+        return (host + path).encode()
+    steps: list[bytes] = []
+    parts = unquote_to_bytes(path).lower().split(b"/")
+    for step in parts[1:]:
+        if step == b"..":
+            del steps[-1:]
+        elif step not in (b"", b"."):
+            steps.append(step)
+    folder = len(parts) > 1 and parts[-1] in (b"", b".", b"..") and steps
+    host_name = unquote_to_bytes(host).lower().partition(b":")[0].rstrip(b".")
+    return host_name + (b"/" if path else b"") + b"/".join(steps) + (b"/" if folder else b"")
 
 
 class WildcardAutomaton:
@@ -102,29 +129,31 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, letters, letters.lower()), F.substring(rest, F.length(host) + 1, F.length(rest))
 
 
-def filter_urls(pages: DataFrame, rules: tuple[DomainRule, ...] = DOMAIN_RULES, blocked: tuple[str, ...] = BLOCKED_PATTERNS) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: tuple[DomainRule, ...] = DOMAIN_RULES, blocked: tuple[str, ...] | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url).
 
     Of the domain rules that fit, the longest decides. Without one, rule is null
-    and a page is blocked if a pattern of ``blocked`` fits its host and path.
+    and a page is blocked if a pattern of ``blocked`` (else those of
+    ``BLOCKED_PATTERNS``) fits its canonical host and path.
     Null URLs and those without ``://`` have an empty host and path, and are
     allowed. Repeated rows are judged each; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"))
     rules = tuple(sorted(rules, key=lambda r: -len(r.name)))
-    patterns = [p for r in rules for p in (f"{r.host}{r.path}*", f"~.{r.host}{r.path}*")] + list(blocked)
+    by_domain = [p for r in rules for p in (f"{r.host}{r.path}*", f"~.{r.host}{r.path}*")]
+    blocked = read_patterns(BLOCKED_PATTERNS) if blocked is None else blocked
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = WildcardAutomaton(patterns)
+        domains, others = WildcardAutomaton(by_domain), WildcardAutomaton(list(blocked))
         names, verdicts = np.array([*(r.name for r in rules), None], object), np.array([*(r.verdict for r in rules), "allow", "block"], object)
         for whole in batches:
             for at in range(0, whole.num_rows, URLS_AT_ONCE):
                 batch = whole.slice(at, URLS_AT_ONCE)
-                fits = automaton.match([(h + p).encode() for h, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())])
-                by_rule = fits[:, : 2 * len(rules)].reshape(len(fits), len(rules), 2).any(axis=2)
-                first = np.where(by_rule.any(axis=1), by_rule.argmax(axis=1), len(rules)) if rules else np.zeros(len(fits), int)
-                other = (first == len(rules)) & fits[:, 2 * len(rules) :].any(axis=1)
+                urls = list(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()))
+                by_rule = domains.match([(h + p).encode() for h, p in urls]).reshape(len(urls), len(rules), 2).any(axis=2)
+                first = np.where(by_rule.any(axis=1), by_rule.argmax(axis=1), len(rules)) if rules else np.zeros(len(urls), int)
+                other = (first == len(rules)) & others.match([canonical(h, p) for h, p in urls]).any(axis=1)
                 columns = [*batch.columns, pa.array(names[first], pa.string()), pa.array(verdicts[first + other], pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=["page_id", "host", "path", "rule", "verdict"])
 

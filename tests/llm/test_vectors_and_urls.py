@@ -53,9 +53,24 @@ def test_url_verdicts(spark):
         "http://other.net": ("other.net", "", None, "allow"),
         "http://x.com/a.net/": ("x.com", "/a.net/", None, "allow"),
         "http://ads.site.com/": ("ads.site.com", "/", None, "block"),
+        "http://a.com/a.JPG": ("a.com", "/a.JPG", None, "block"),
+        "http://a.com/%61.jp%67?x": ("a.com", "/%61.jp%67", None, "block"),
+        "http://a.com:80//x/../cart/": ("a.com:80", "//x/../cart/", None, "block"),
+        "http://example.com/DE/": ("example.com", "/DE/", None, "allow"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in wildcards.filter_urls(pages).collect()}
     assert found == dict(enumerate(urls.values()))
+
+
+def test_spellings_of_an_address_are_one():
+    same = {
+        b"a.com/x/y.jpg": [("a.com", "/x/y.jpg"), ("A.com.", "/X/y.JPG"), ("a.com:8080", "//x/./z/../%79.jpg")],
+        b"a.com/x/": [("a.com", "/x/"), ("a.com", "/x/y/.."), ("a.com", "//x//")],
+        b"a.com/": [("a.com", "/"), ("a.com", "/.."), ("a.com.", "//")], b"a.com": [("a.com", ""), ("a.com.", "")], b"": [("", "")],
+        "é.com/é".encode(): [("é.com", "/é"), ("é.com", "/%C3%A9")], b"a.com/\xff": [("a.com", "/%FF")],
+    }
+    for expected, urls in same.items():
+        assert [wildcards.canonical(*u) for u in urls] == [expected] * len(urls)
