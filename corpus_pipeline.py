@@ -32,7 +32,10 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier, trained on the labelled ones, finds to be of low quality."""
+    """Drop documents that a classifier, trained on the labelled ones, finds to be of low quality.
+
+    Null and empty texts are judged as empty ones, repeated rows each.
+    """
     model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(_whole_rows(docs), model).where("predicted = 1").select("row.*")
 
@@ -50,23 +53,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies, and one of equal rows.
 
-    Documents without a doc_id take part too, as if they came after all others.
+    Documents without a doc_id take part too, as if they came after all others,
+    and so do further texts under a doc_id that several texts share.
     """
-    # A text without an id goes by its hash, above any other id.
-    known_as = F.coalesce("row.doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
-    rows = _whole_rows(docs).withColumn("doc_id", known_as)
+    rows = _whole_rows(docs).withColumn("text_key", F.xxhash64("text"))
+    shared = rows.groupBy("row.doc_id").agg(F.min("text_key").alias("first_key"), F.max("text_key").alias("last_key"))
+    shared = shared.where("doc_id is not null and first_key != last_key").select("doc_id", "first_key")
+    rows = rows.withColumn("doc_id", F.col("row.doc_id")).join(shared, "doc_id", "left")
+    # A text without an id of its own goes by its hash, above any other id.
+    own = F.col("doc_id").isNotNull() & (F.col("first_key").isNull() | (F.col("first_key") == F.col("text_key")))
+    by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text_key"), 2) + F.lit(1 << 62)
+    rows = rows.select("text", "row", "text_key", F.when(own, F.col("doc_id")).otherwise(by_text).alias("doc_id"))
     first = near_copy_groups(rows).where("doc_id = component_id").select("doc_id").distinct()
-    return rows.join(first, "doc_id", "left_semi").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    return rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace passwords, keys and other credentials in the texts; n_chars follows."""
-    found = find_secrets(docs, keep=tuple(docs.columns)).withColumn("text", masked(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replace passwords, keys and other credentials in the texts; n_chars follows. Null texts stay null."""
+    found = find_secrets(_whole_rows(docs).withColumn("doc_id", F.col("row.doc_id")), keep=("row",))
+    clean = found.select("row", masked(F.col("row.text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
+    """Tokenise the documents and pack them into sequences of 2048 tokens.
+
+    A null text is an empty document, which is one end mark; repeated rows are packed each.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
