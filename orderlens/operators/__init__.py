@@ -2,32 +2,23 @@
 
 from orderlens.operators.calendar import gap_fill, period_spine, truncate_date
 from orderlens.operators.relational import (
-    any_non_null,
     count_sum,
-    filter_membership,
     filter_optional_equals,
-    filter_search,
     filter_visible_to,
     join_null_safe,
     latest_per_group,
     lookup,
     money_sum,
     paginate,
-    project_columns,
     search_condition,
-    union_all,
-    without_match,
 )
 from orderlens.operators.sequence import previous_max, previous_non_null
 from orderlens.operators.stats import exact_median
 
 __all__ = [
-    "any_non_null",
     "count_sum",
     "exact_median",
-    "filter_membership",
     "filter_optional_equals",
-    "filter_search",
     "filter_visible_to",
     "gap_fill",
     "join_null_safe",
@@ -38,9 +29,6 @@ __all__ = [
     "period_spine",
     "previous_max",
     "previous_non_null",
-    "project_columns",
     "search_condition",
     "truncate_date",
-    "union_all",
-    "without_match",
 ]

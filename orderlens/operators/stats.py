@@ -5,42 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-
 
 def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values for even counts).
 
-    Rows are range-partitioned and sorted by ``(key, value)``, so one very
-    large group is spread over many tasks instead of being gathered into
-    one. Each row's global rank is its position in its partition plus the
-    rows of earlier partitions (a table with one row per partition); a
-    group's middle ranks follow from its first rank and count, and the two
-    middle values are fetched by an equi-join on the rank.
+    Values are first counted per whole number. Running totals of these counts
+    tell between which whole numbers the middle ranks lie, and only the values
+    there are put in order, so no task sees all values of a large group.
     """
-    rows = df.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ordered = rows.repartitionByRange("k", "v").sortWithinPartitions("k", "v")
-    indexed = ordered.select(
-        "k", "v", F.spark_partition_id().alias("pid"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)).alias("pos"),
-    )
-    sizes = indexed.groupBy("pid").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select(
-        "pid", (F.sum("size").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1))).alias("offset")
-    ).fillna(0, ["offset"])
-    # One row per partition: a size bound independent of the data volume.
-    ranked = indexed.join(F.broadcast(offsets), "pid").select("k", "v", (F.col("offset") + F.col("pos")).alias("rank"))
-    bounds = ranked.groupBy("k").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n"))
-    targets = bounds.select(
-        "k",
-        F.explode(
-            F.array(
-                F.col("first") + F.floor((F.col("n") - 1) / 2).cast("long"),
-                F.col("first") + F.floor(F.col("n") / 2).cast("long"),
-            )
-        ).alias("rank"),
-    )
-    # Ranks are unique across the table, so the rank alone finds a middle row
-    # (and a null group key needs no special match).
-    middle = ranked.select("rank", "v").join(targets, "rank", "inner")
-    return middle.groupBy("k").agg(F.avg("v").alias("median")).withColumnRenamed("k", key)
+    rows = df.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull()).withColumn("part", F.floor("v"))
+    counts = rows.groupBy("k", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("k").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("n").over(Window.partitionBy("k"))
+    middle = counts.select("k", "part", "n", before.alias("before"), F.array(F.floor((total + 1) / 2), F.floor(total / 2) + 1).alias("ranks")).select(
+        F.col("k").alias("mk"), F.col("part").alias("mpart"), F.transform(F.filter("ranks", lambda r: r.between(F.col("before") + 1, F.col("before") + F.col("n"))), lambda r: r - F.col("before")).alias("ranks")
+    ).where(F.size("ranks") > 0)
+    near = rows.join(middle, F.col("k").eqNullSafe(F.col("mk")) & (F.col("part") == F.col("mpart")))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("k", "part").orderBy("v")))
+    found = ranked.where(F.array_contains("ranks", F.col("rank").cast("bigint")))
+    return found.groupBy(F.col("k").alias(key)).agg(F.avg("v").alias("median"))

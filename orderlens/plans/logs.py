@@ -156,47 +156,33 @@ def alert_acknowledge(spark: SparkSession, data_dir: str, actions: DataFrame) ->
     return apply_alert_actions(data.alert_log, actions)
 
 
-def artifact_origin(session_id) -> tuple:
-    """Origin (``task`` or ``chat``) and task id from an artifact's session id.
-
-    Sessions named ``daemon_<digits>_...`` belong to scheduled tasks.
-    """
-    digits = F.regexp_extract(session_id, r"^daemon_(\d+)_", 1)
-    origin = F.when(digits != "", F.lit("task")).otherwise(F.lit("chat"))
-    return origin, F.when(digits != "", digits)
-
-
 def artifact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charts, PDFs and workbooks referenced by report runs and chat answers, newest first.
+    """Charts, PDFs and workbooks of report runs and chat sessions, newest first.
 
-    Report outputs and assistant messages carry ``[chart:ID]``, ``[pdf:ID]``
-    and ``[excel:ID]`` tokens. Each artifact is listed once, at its first
-    reference; report artifacts get a ``daemon_<task digits>_<run>`` session
-    and chat artifacts ``chat_<conversation>``, from which origin and task
-    id are read back.
+    A session named ``daemon_<digits>_<time>`` is a run of the task with these
+    digits; ``task_name`` is null if the task is gone. Trial runs
+    (``daemon_teste_...``) and tests are listed as ``trial``, all others as ``chat``.
     """
     data = OrderData(spark, data_dir)
-    runs = data.runs("task_id", "started_at", "output").where(F.col("output").isNotNull()).select(
-        F.explode(F.regexp_extract_all("output", F.lit(ARTIFACT_TOKEN), 0)).alias("token"),
-        F.concat(F.lit("daemon_"), F.regexp_extract("task_id", r"(\d+)", 1), F.lit("_"), F.col("id").cast("string")).alias("session_id"),
-        F.col("started_at").alias("created_at"),
-    )
-    chats = data.conversations.where(F.col("role") == "assistant").select(
-        F.explode(F.regexp_extract_all("text", F.lit(ARTIFACT_TOKEN), 0)).alias("token"),
-        F.concat(F.lit("chat_"), F.col("conv_id").cast("string")).alias("session_id"),
-        F.lit(None).cast("timestamp").alias("created_at"),
-    )
-    refs = runs.unionByName(chats).select(
-        F.regexp_extract("token", ARTIFACT_TOKEN, 1).alias("type"),
-        F.regexp_extract("token", ARTIFACT_TOKEN, 2).alias("id"),
-        "session_id", "created_at",
+    digits = F.nullif(F.regexp_extract("session_id", r"^daemon_([0-9]+)_", 1), F.lit(""))
+    origin = F.when(digits.isNotNull(), "task").when(F.col("session_id").rlike("^(daemon_teste|test)_"), "trial").otherwise("chat")
+    names = data.task.select(F.col("id").alias("task_id"), F.col("name").alias("task_name"))
+    artifacts = data.artifact.select(
+        "id", "type", "ref", "filename", "created_at", "session_id", origin.alias("origin"), F.concat(F.lit("tsk_"), digits).alias("task_id")
     )
-    first = refs.groupBy("type", "id").agg(F.min_by(F.struct("session_id", "created_at"), F.struct(F.col("created_at").isNull(), "created_at", "session_id")).alias("f"))
-    origin, task_digits = artifact_origin(F.col("f.session_id"))
-    return first.select(
-        "type", "id", F.col("f.session_id").alias("session_id"), F.col("f.created_at").alias("created_at"),
-        origin.alias("origin"), task_digits.alias("task_number"),
-    ).orderBy(F.col("created_at").desc_nulls_last(), "type", "id")
+    return lookup(artifacts, names, "task_id").select(
+        "id", "type", "ref", "filename", "created_at", "session_id", "origin", "task_id", "task_name"
+    ).orderBy(F.col("created_at").desc(), F.col("id").desc())
+
+
+ARTIFACT_CATALOG_SQL = """
+WITH a AS (SELECT *, NULLIF(regexp_extract(session_id, '^daemon_([0-9]+)_', 1), '') AS digits FROM artifact)
+SELECT a.id, a.type, a.ref, a.filename, a.created_at, a.session_id,
+       CASE WHEN digits IS NOT NULL THEN 'task' WHEN regexp_matches(session_id, '^(daemon_teste|test)_') THEN 'trial' ELSE 'chat' END AS origin,
+       'tsk_' || digits AS task_id, t.name AS task_name
+FROM a LEFT JOIN task t ON t.id = 'tsk_' || digits ORDER BY a.created_at DESC, a.id DESC
+"""
+
 
 
 def conversation_summary(spark: SparkSession, data_dir: str, title_width: int = 70) -> DataFrame:

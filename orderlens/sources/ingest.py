@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import work_dir
+from orderlens.session import path_exists, work_dir
 from orderlens.tables import ORDER_STATUSES, SCHEMAS, OrderData
 
 
@@ -30,6 +32,15 @@ def latest_version(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(payload, F.struct(*order)).alias("r")).select("r.*")
 
 
+def in_months(column: str, months: list[dt.date]) -> Column:
+    return F.col(column).isin(*months) if months else F.lit(False)
+
+
+def write_months(df: DataFrame, path: str, column: str) -> None:
+    """Replace the months that ``df`` has rows of, and leave the others alone."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def ingest_orders(
     spark: SparkSession,
     data_dir: str,
@@ -39,12 +50,11 @@ def ingest_orders(
 ) -> DataFrame:
     """Load ``purchase_order`` files into a clean order table partitioned by month.
 
-    The source is read as a stream with a fixed schema. Each micro-batch
-    splits rows into valid ones and a quarantine (with the failed checks as
-    the reason) and writes both under its batch id, overwriting on replay,
-    so a restart from the checkpoint neither loses nor repeats a batch.
-    The clean table keeps one row per id (latest ``updated_at``, null
-    oldest) and is rewritten from the staged batches, partitioned by month.
+    The source is read as a stream with a fixed schema. Each micro-batch sets
+    invalid rows aside (with the failed checks as the reason) and merges the
+    valid ones into the months that they touch. The clean table keeps one row
+    per id: the latest ``updated_at``, null oldest. Merging a batch again changes
+    nothing, so a restart from the checkpoint neither loses nor repeats rows.
     ``source`` overrides the folder (or file) the stream watches. Returns
     the clean table.
     """
@@ -53,33 +63,41 @@ def ingest_orders(
     from orderlens.streaming import file_stream
 
     reader, path = file_stream(spark, source, SCHEMAS["purchase_order"], files_per_batch)
-    stream = reader.parquet(path)
 
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", reasons_of(order_checks()))
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            f"{out_dir}/staged/batch={batch_id}"
-        )
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        checked = batch.withColumn("reason", reasons_of(order_checks())).cache()
         checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        merge_orders(spark, checked.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/orders")
+        checked.unpersist()
 
     query = (
-        stream.writeStream.foreachBatch(stage)
+        reader.parquet(path).writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return publish_orders(spark, out_dir)
+    return clean_orders(spark, f"{out_dir}/orders")
+
+
+def clean_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The clean order table, with the month of each order; empty before the first delivery."""
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["purchase_order"]]
+    schema = ", ".join([*fields, "month date"])
+    return spark.read.schema(schema).parquet(path).where("id is not null") if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def publish_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rewrite the clean order table from the staged batches and return it."""
-    schema = SCHEMAS["purchase_order"]
-    staged = spark.read.schema(schema).parquet(f"{out_dir}/staged").select(*schema.names).distinct()
+def merge_orders(spark: SparkSession, orders: DataFrame, path: str) -> None:
+    """Merge valid orders into the table at ``path``, renewing their months and those where their ids stood before."""
+    new = orders.withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+    current = clean_orders(spark, path)
+    before = current.select("id", "month").join(new.select("id"), "id", "left_semi").select("month")
+    touched = [r[0] for r in new.select("month").union(before).distinct().collect()]
     order = [F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("created_at"), F.col("file_import_id")]
-    clean = latest_version(staged, "id", order).withColumn("month", F.trunc(F.to_date("created_at"), "month"))
-    clean.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/orders")
-    return spark.read.parquet(f"{out_dir}/orders").select(*schema.names, F.col("month").cast("date"))
+    latest = latest_version(new.union(current.where(in_months("month", touched)).select(*new.columns)), "id", order)
+    # A month may lose its last order; a row without an id then takes its place.
+    months = spark.createDataFrame([(m,) for m in touched], "month date")
+    write_months(latest.unionByName(months, allowMissingColumns=True), path, "month")
 
 
 def quarantined(spark: SparkSession, out_dir: str, name: str = "quarantine") -> DataFrame:

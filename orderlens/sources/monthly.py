@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import tax_id_root
 from orderlens.operators.relational import count_sum, money_sum
 from orderlens.session import path_exists, work_dir
-from orderlens.sources.ingest import item_checks, reasons_of
+from orderlens.sources.ingest import in_months, item_checks, reasons_of, write_months
 from orderlens.streaming import file_stream
 from orderlens.tables import SCHEMAS, OrderData
 
@@ -26,15 +26,6 @@ CONFLICT = "conflicting copies"
 SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["order_item"]) + ", reason string"
 
 
-def in_months(months: list[dt.date]) -> Column:
-    return F.col("order_month").isin(*months) if months else F.lit(False)
-
-
-def write_months(df: DataFrame, path: str) -> None:
-    """Replace the months that ``df`` has rows of."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(path)
-
-
 class CleanLines:
     """All distinct delivered lines by month, each with the reason why it isn't clean, or null."""
 
@@ -70,13 +61,13 @@ class CleanLines:
         again = before.select("id", "order_month").join(new.select("id"), "id", "left_semi").select("order_month")
         found = new.select("order_month").union(again).where("order_month is not null").distinct()
         touched = [r[0] for r in found.collect()]
-        earlier = before.where(in_months(touched))
+        earlier = before.where(in_months("order_month", touched))
         rows = earlier.drop("reason").union(new.where("order_month is not null")).distinct()
         repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
         conflicts = repeated.union(earlier.where(F.contains("reason", F.lit(CONFLICT))).select("id")).distinct().withColumn("conflict", F.lit(True))
         checks = [*item_checks(F.lit(True)), (F.col("conflict").isNull(), CONFLICT)]
         checked = rows.join(conflicts, "id", "left").select(*LINE, reasons_of(checks).alias("reason"), "order_month")
-        write_months(checked, self.path)
+        write_months(checked, self.path, "order_month")
         new.where("order_month is null").select(*LINE).write.mode("overwrite").parquet(f"{self.waiting_path}/{batch_id % 2}")
         new.unpersist()
         return touched
@@ -97,12 +88,12 @@ def keep_current(
 
     def renew(batch: DataFrame, batch_id: int) -> None:
         touched = lines.add(batch, data.purchase_order, batch_id)
-        clean = lines.clean().where(in_months(touched))
+        clean = lines.clean().where(in_months("order_month", touched))
         built = build(data, clean).withColumn("empty", F.lit(False))
         # A month may lose its last clean line; its row then says so.
         months = spark.createDataFrame([(m, True) for m in touched], "order_month date, empty boolean")
-        write_months(built.unionByName(months, allowMissingColumns=True), target)
-        totals = spark.read.schema(built.schema).parquet(target).where(in_months(touched) & ~F.col("empty"))
+        write_months(built.unionByName(months, allowMissingColumns=True), target, "order_month")
+        totals = spark.read.schema(built.schema).parquet(target).where(in_months("order_month", touched) & ~F.col("empty"))
         ours = totals.groupBy("order_month").agg(*[c.alias(n) for c, n in zip(lines_and_value, ("lines", "value"))])
         theirs = clean.groupBy("order_month").agg(F.count(F.lit(1)).alias("lines"), money_sum("value_price_total").alias("value"))
         if not ours.exceptAll(theirs).union(theirs.exceptAll(ours)).isEmpty():

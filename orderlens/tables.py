@@ -76,6 +76,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", STR), ("task_id", STR), ("message", STR), ("value", DBL), ("threshold", DBL),
         ("created_at", TS), ("read", BOOL), ("user_id", STR),
     ),
+    "artifact": _schema(("id", LONG), ("type", STR), ("ref", STR), ("session_id", STR), ("filename", STR), ("created_at", TS)),
     "period_request": _schema(("id", LONG), ("asked_at", TS), ("user_id", STR), ("phrase", STR)),
     "conversations": _schema(("conv_id", LONG), ("turn", LONG), ("role", STR), ("text", STR)),
 }

@@ -15,6 +15,7 @@ CASES = {
     "alert_inbox": (lg.alert_inbox, lg.ALERT_INBOX_SQL, True),
     "conversation_summary": (lg.conversation_summary, lg.CONVERSATION_SUMMARY_SQL, True),
     "conversation_history": (lg.conversation_history, lg.CONVERSATION_HISTORY_SQL, True),
+    "artifact_catalog": (lg.artifact_catalog, lg.ARTIFACT_CATALOG_SQL, True),
     "report_manifest": (lg.report_manifest, lg.REPORT_MANIFEST_SQL, False),
 }
 
@@ -74,9 +75,15 @@ def test_artifact_rewrite(spark):
         1: (3, "See [pdf](/pdf/0001) and (unavailable), [chart](/chart/0003) end"),
         2: (0, "no refs, [pdf:] stays"),
     }
-    catalog = lg.artifact_catalog(spark, folder).collect()
-    assert [(r["type"], r["id"], r["origin"], r["task_number"]) for r in catalog] == [
-        ("chart", "0003", "task", "00000002"), ("excel", "0002", "task", "00000002"), ("pdf", "0001", "task", "00000002")
+
+
+def test_artifact_origins(spark):
+    sessions = ["daemon_00000002_202601010000", "daemon_00000009_202601010000", "daemon_teste_202601010000", "test_00000002_202601010000", "ab12-cd", "daemon_x"]
+    rows = [{"id": i, "type": "pdf", "ref": f"r{i}", "session_id": s, "created_at": ts("2026-01-01 00:00:00")} for i, s in enumerate(sessions)]
+    folder = write_tables(spark, {"artifact": rows, "task": [{"id": "tsk_00000002", "name": "A"}]})
+    assert [(r["id"], r["origin"], r["task_id"], r["task_name"]) for r in lg.artifact_catalog(spark, folder).collect()] == [
+        (5, "chat", None, None), (4, "chat", None, None), (3, "trial", None, None), (2, "trial", None, None),
+        (1, "task", "tsk_00000009", None), (0, "task", "tsk_00000002", "A"),
     ]
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
 
 from orderlens.sources import audit, ingest, records
-from orderlens.tables import OrderData
+from orderlens.tables import SCHEMAS, OrderData
 from tests.fixtures import ts, write_tables
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 from tests.test_streaming import split_table
@@ -59,6 +60,45 @@ def test_ingest_orders_quarantine_latest_and_restart(spark, tmp_path):
     assert sorted(r["id"] for r in again.collect()) == [1, 4, 5]
 
 
+def test_ingest_orders_renews_only_touched_months(spark, tmp_path):
+    source, out = tmp_path / "src", str(tmp_path / "out")
+    source.mkdir()
+
+    def deliver(number: int, *orders: dict) -> dict:
+        rows = spark.createDataFrame([tuple(o.get(f.name) for f in SCHEMAS["purchase_order"]) for o in orders], SCHEMAS["purchase_order"])
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{number}")
+        part = next(f for f in os.listdir(f"{tmp_path}/{number}") if f.endswith(".parquet"))
+        shutil.copy(f"{tmp_path}/{number}/{part}", source / f"{number}.parquet")
+        return {r["id"]: str(r["month"])[:7] for r in ingest.ingest_orders(spark, "", out, source=str(source)).collect()}
+
+    def january() -> set[str]:
+        return {f for f in os.listdir(f"{out}/orders/month=2026-01-01") if f.endswith(".parquet")}
+
+    march = dict(created_at=ts("2026-03-05 00:00:00"), updated_at=ts("2026-03-06 00:00:00"))
+    assert deliver(1, _order(1), _order(2, created_at=ts("2026-02-05 00:00:00"))) == {1: "2026-01", 2: "2026-02"}
+    before = january()
+    assert deliver(2, _order(3, **march), _order(2, **march)) == {1: "2026-01", 2: "2026-03", 3: "2026-03"}
+    assert january() == before
+
+
+def test_audit_reads_each_table_once(spark, data_root):
+    text = audit.constraint_audit(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan parquet") == len(audit.PRIMARY_KEYS)
+
+
+def test_audit_counts_rows_of_broken_keys(spark):
+    folder = write_tables(spark, {
+        "purchase_order": [_order(1), _order(1), _order(None), _order(2, customer_id=5, order_number=None)],
+        "customer_branch": [{"id": 1, "name": "a", "cnpj": "", "channel": "x", "state": "SP", "city_id": 9}],
+        "alert_resolve_error_type": [{"alert_resolve_id": 1, "error_type_id": None}],
+    })
+    found = {r["constraint"]: r["violations"] for r in audit.constraint_audit(spark, folder).collect()}
+    assert {name: n for name, n in found.items() if n} == {
+        "purchase_order.id:pk": 3, "purchase_order.order_number:not_null": 1, "purchase_order.customer_id:fk": 1, "customer_branch.city_id:fk": 1,
+        "alert_resolve_error_type.alert_resolve_id,error_type_id:pk": 1, "alert_resolve_error_type.alert_resolve_id:fk": 1,
+    }
+
+
 def test_ingest_items_conflicts_and_unknown_orders(spark, tmp_path):
     base = {"purchase_order_id": 1, "status": "APPROVED", "created_at": ts("2026-01-02 10:00:00"), "quantity": 1}
     items = [
@@ -178,8 +218,6 @@ def test_json_payload_rows(spark):
 
 
 def test_ingest_orders_resumes_over_new_files(spark, data_root, tmp_path):
-    import os
-
     data_dir = f"{data_root}/odd"
     files = split_table(f"{data_dir}/purchase_order.parquet", str(tmp_path / "parts"), 3)
     source = str(tmp_path / "incoming")
@@ -191,5 +229,5 @@ def test_ingest_orders_resumes_over_new_files(spark, data_root, tmp_path):
         shutil.copy2(f, source)
     resumed = ingest.ingest_orders(spark, data_dir, out, source=source)
     assert 0 < first < resumed.count()
-    assert sorted(spark.read.parquet(f"{out}/staged").select("batch").distinct().toPandas()["batch"]) == [0, 1, 2]
+    assert sorted(os.listdir(f"{out}/quarantine")) == ["batch=0", "batch=1", "batch=2"]
     assert_same(spark_rows(resumed), duck_rows(duck(data_dir), ingest.INGEST_ORDERS_SQL))
