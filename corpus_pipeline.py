@@ -58,7 +58,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     rows = _whole_rows(docs).withColumn("text_key", F.xxhash64("text"))
     shared = rows.groupBy("row.doc_id").agg(F.min("text_key").alias("first_key"), F.max("text_key").alias("last_key"))
-    shared = shared.where("doc_id is not null and first_key != last_key").select("doc_id", "first_key")
+    path = f"{work_dir(spark, 'near_copies')}/shared_ids"
+    shared.where("doc_id is not null and first_key != last_key").select("doc_id", "first_key").write.parquet(path)
+    # Written, so that Spark knows how few these are before it plans to shuffle all texts.
+    shared = spark.read.schema("doc_id long, first_key long").parquet(path)
     rows = rows.withColumn("doc_id", F.col("row.doc_id")).join(shared, "doc_id", "left")
     # A text without an id of its own goes by its hash, above any other id.
     own = F.col("doc_id").isNotNull() & (F.col("first_key").isNull() | (F.col("first_key") == F.col("text_key")))
