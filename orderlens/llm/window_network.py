@@ -2,14 +2,18 @@
 
 A small network reads the two words before and the two after a hidden word and
 predicts that word. The sum of the log-probabilities of all words scores a text.
-Frequent words are tokens of their own. For any other word the network predicts
+Every neighbour has vectors, in a table that grows with the cube root of the
+vocabulary, so that a task's copy stays smaller than its share of the corpus;
+rare words share rows by their hash.
+Among the predicted words, frequent ones are tokens of their own. For any other word the network predicts
 its ending, and the word's share of all words with that ending does the rest, so
 every word of the corpus has its own probability. The table of these words grows
 with the corpus; it stays in Spark and is joined to the words of the texts.
 
 Word counts and the network both cover the whole corpus. Every task trains a
 copy of the network on all its documents, starting from weights fitted to a
-bounded number of them, and Spark averages the copies by their word counts.
+bounded number of them, and Spark averages the copies, each vector by how often
+a task has seen its words.
 """
 
 from __future__ import annotations
@@ -28,7 +32,12 @@ from orderlens.session import work_dir
 FREQUENT, ENDINGS, WIDTH = 96, 32, 16
 TOKENS = FREQUENT + ENDINGS
 OFFSETS = (-2, -1, 1, 2)
-STEP_WORDS = 8192
+# Weights are stored in rows of this many values: one row holds a neighbour's vectors for all offsets.
+ROW = len(OFFSETS) * WIDTH
+OTHER_WEIGHTS = WIDTH + WIDTH * TOKENS + TOKENS
+STEP_WORDS = 4096
+# A neighbour's vectors take part in few of a step's words, so they move faster than the weights all words share.
+VECTOR_RATE = 30
 BLOCK_WORDS = 2_000_000
 BLOCK = "doc_ids array<long>, n_tokens array<long>, sums array<double>, n_rare array<long>, places binary, words array<long>"
 
@@ -54,65 +63,79 @@ def word_tokens(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return tokens
 
 
-def windows(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all rows, and beside each its four neighbours; TOKENS stands for the edge of a text."""
-    at = np.arange(len(tokens)) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
-    flat = np.full(len(tokens) + 2 * len(sizes) + 2, TOKENS, np.int64)
-    flat[at] = tokens
-    return tokens, np.stack([flat[at + k] for k in OFFSETS])
-
-
 @dataclass
 class WindowNetwork:
-    """Neighbour embeddings are summed, squashed and mapped to a probability for each token."""
+    """The vectors of a word's neighbours are summed, squashed and mapped to a probability for each token.
+
+    ``vectors`` has a row per frequent word, then the rows that rare words
+    share, then one for the edge of a text.
+    """
 
-    embed: np.ndarray
+    vectors: np.ndarray
     hidden: np.ndarray
     out: np.ndarray
     bias: np.ndarray
 
     @classmethod
     def from_values(cls, values: np.ndarray) -> WindowNetwork:
-        shapes = ((len(OFFSETS), TOKENS + 1, WIDTH), (WIDTH,), (WIDTH, TOKENS), (TOKENS,))
-        ends = np.cumsum([int(np.prod(s)) for s in shapes])
-        return cls(*[part.reshape(s).copy() for part, s in zip(np.split(values.astype(np.float32), ends[:-1]), shapes)])
+        values = values.astype(np.float32)
+        rows = len(values) + -OTHER_WEIGHTS // ROW
+        hidden, out, bias, _ = np.split(values[rows:].ravel(), np.cumsum([WIDTH, WIDTH * TOKENS, TOKENS]))
+        return cls(values[:rows].reshape(rows, len(OFFSETS), WIDTH), hidden, out.reshape(WIDTH, TOKENS), bias)
 
     @classmethod
-    def fresh(cls) -> WindowNetwork:
-        size = len(OFFSETS) * (TOKENS + 1) * WIDTH + WIDTH + WIDTH * TOKENS + TOKENS
-        return cls.from_values(np.random.default_rng(0).normal(0, 0.1, size))
+    def fresh(cls, shared_rows: int) -> WindowNetwork:
+        rows = FREQUENT + shared_rows + 1 - -OTHER_WEIGHTS // ROW
+        return cls.from_values(np.random.default_rng(0).normal(0, 0.1, (rows, ROW)))
 
     def values(self) -> np.ndarray:
-        return np.concatenate([self.embed.ravel(), self.hidden, self.out.ravel(), self.bias])
+        """All weights, in rows of ROW values."""
+        others = np.concatenate([self.hidden, self.out.ravel(), self.bias, np.zeros(-OTHER_WEIGHTS % ROW, np.float32)])
+        return np.concatenate([self.vectors.reshape(-1, ROW), others.reshape(-1, ROW)])
+
+    def windows(self, keys: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each word of all rows, the vectors of its four neighbours."""
+        edge = len(self.vectors) - 1
+        at = np.arange(len(tokens)) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+        flat = np.full(len(tokens) + 2 * len(sizes) + 2, edge, np.int32)
+        shared = FREQUENT + (keys // np.uint64(ENDINGS) % np.uint64(edge - FREQUENT)).astype(np.int32)
+        flat[at] = np.where(tokens < FREQUENT, tokens, shared)
+        return np.stack([flat[at + k] for k in OFFSETS])
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden units and log-probabilities."""
-        units = np.tanh(sum(self.embed[k][around[k]] for k in range(len(OFFSETS))) + self.hidden)
-        logits = units @ self.out + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return units, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def train(self, words: np.ndarray, around: np.ndarray, rate: float) -> None:
+        """Hidden units, and a weight for each token that is its probability times the row's sum."""
+        units = np.tanh(sum(self.vectors[near, k] for k, near in enumerate(around)) + self.hidden)
+        weights = units @ self.out
+        weights += self.bias
+        # Far below float32's largest exponent, and out of reach for trained weights.
+        np.minimum(weights, 60, out=weights)
+        return units, np.exp(weights, out=weights)
+
+    def train(self, tokens: np.ndarray, around: np.ndarray, rate: float) -> None:
         """One step down the mean negative log-probability of each run of words."""
-        for at in range(0, len(words), STEP_WORDS):
-            target, near = words[at : at + STEP_WORDS], around[:, at : at + STEP_WORDS]
-            units, logs = self.forward(near)
-            error = np.exp(logs, out=logs)
-            error[np.arange(len(target)), target] -= 1
-            error *= np.float32(rate / STEP_WORDS)
+        for at in range(0, len(tokens), STEP_WORDS):
+            target, windows = tokens[at : at + STEP_WORDS], around[:, at : at + STEP_WORDS]
+            units, error = self.forward(windows)
+            step = np.float32(rate / STEP_WORDS)
+            error *= step / error.sum(axis=1, keepdims=True)
+            error[np.arange(len(target)), target] -= step
             back = (error @ self.out.T) * (1 - units * units)
             self.out -= units.T @ error
             self.bias -= error.sum(axis=0)
             self.hidden -= back.sum(axis=0)
-            for k in range(len(OFFSETS)):
-                for d in range(WIDTH):
-                    self.embed[k, :, d] -= np.bincount(near[k], back[:, d], TOKENS + 1)
-
-    def log_probabilities(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
-        found = np.empty(len(words))
-        for at in range(0, len(words), STEP_WORDS):
-            target = words[at : at + STEP_WORDS]
-            found[at : at + len(target)] = self.forward(around[:, at : at + STEP_WORDS])[1][np.arange(len(target)), target]
+            back *= VECTOR_RATE
+            for k, near in enumerate(windows):
+                order = np.argsort(near)
+                near = near[order]
+                first = np.flatnonzero(np.diff(near, prepend=-1))
+                self.vectors[near[first], k] -= np.add.reduceat(back[order], first, axis=0)
+
+    def log_probabilities(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
+        found = np.empty(len(tokens))
+        for at in range(0, len(tokens), STEP_WORDS):
+            target = tokens[at : at + STEP_WORDS]
+            weights = self.forward(around[:, at : at + STEP_WORDS])[1]
+            found[at : at + len(target)] = np.log(weights[np.arange(len(target)), target] / weights.sum(axis=1))
         return found
 
 
@@ -170,28 +193,32 @@ def train_network(docs: DataFrame, first_documents: int = 400, rate: float = 4.0
     vocabulary = count_words(docs)
     frequent = vocabulary.frequent
     chosen = docs.orderBy(F.xxhash64("text"), "text").limit(first_documents).toArrow()["text"]
-    start = WindowNetwork.fresh()
+    start = WindowNetwork.fresh(int(64 * np.cbrt(vocabulary.counts.count())) + 1)
     keys, sizes = word_keys(chosen, WordHasher())
-    words, around = windows(word_tokens(keys, frequent), sizes)
+    tokens = word_tokens(keys, frequent)
     for _ in range(8):
-        start.train(words, around, 2 * rate)
+        start.train(tokens, start.windows(keys, tokens, sizes), rate)
+    values = start.values()
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, hasher, n = WindowNetwork.from_values(start.values()), WordHasher(), 0
+        own, hasher, seen = WindowNetwork.from_values(values), WordHasher(), np.zeros(len(values), np.int64)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 keys, sizes = word_keys(whole.column(0).slice(at, 500), hasher)
-                words, around = windows(word_tokens(keys, frequent), sizes)
-                own.train(words, around, rate)
-                n += len(words)
-        values = own.values().astype(float)
-        yield pa.RecordBatch.from_arrays([np.arange(len(values)), values * n, np.full(len(values), n)], names=["at", "value", "n"])
+                tokens = word_tokens(keys, frequent)
+                around = own.windows(keys, tokens, sizes)
+                own.train(tokens, around, rate)
+                seen[: len(own.vectors)] += np.bincount(around.ravel(), minlength=len(own.vectors))
+                seen[len(own.vectors) :] += len(tokens)
+        rows = np.flatnonzero(seen)
+        sums = own.values()[rows].astype(float) * seen[rows, None]
+        yield pa.RecordBatch.from_arrays([rows, seen[rows], *np.ascontiguousarray(sums.T)], names=["at", "n", *columns])
 
-    copies = docs.mapInArrow(train, "at long, value double, n long").groupBy("at").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
-    values = copies.where("n > 0").toArrow().sort_by("at")
-    if values.num_rows:
-        start = WindowNetwork.from_values(values["value"].to_numpy() / values["n"].to_numpy())
-    return start, vocabulary
+    columns = [f"v{k}" for k in range(ROW)]
+    copies = docs.mapInArrow(train, "at long, n long, " + ", ".join(f"{c} double" for c in columns))
+    means = copies.groupBy("at").agg(*[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in columns]).toArrow()
+    values[means["at"].to_numpy()] = np.stack([means[c].to_numpy() for c in columns], axis=1)
+    return WindowNetwork.from_values(values), vocabulary
 
 
 def score_texts(docs: DataFrame, network: WindowNetwork, vocabulary: Vocabulary) -> DataFrame:
@@ -222,7 +249,7 @@ def score_texts(docs: DataFrame, network: WindowNetwork, vocabulary: Vocabulary)
                 keys, n = word_keys(batch.column(1), hasher)
                 tokens = word_tokens(keys, frequent)
                 rare = tokens >= FREQUENT
-                logs = known.log_probabilities(*windows(tokens, n))
+                logs = known.log_probabilities(tokens, known.windows(keys, tokens, n))
                 logs[rare] -= spread[tokens[rare] - FREQUENT]
                 held.append((batch.column(0), n, row_sums(logs, n), row_sums(rare, n), keys[rare]))
                 size += len(keys)
