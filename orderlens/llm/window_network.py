@@ -35,6 +35,7 @@ OFFSETS = (-2, -1, 1, 2)
 # Weights are stored in rows of this many values: one row holds a neighbour's vectors for all offsets.
 ROW = len(OFFSETS) * WIDTH
 OTHER_WEIGHTS = WIDTH + WIDTH * TOKENS + TOKENS
+ALL_TOKENS = np.ones(TOKENS, np.float32)
 STEP_WORDS = 4096
 # A neighbour's vectors take part in few of a step's words, so they move faster than the weights all words share.
 VECTOR_RATE = 30
@@ -107,8 +108,6 @@ class WindowNetwork:
         units = np.tanh(sum(self.vectors[near, k] for k, near in enumerate(around)) + self.hidden)
         weights = units @ self.out
         weights += self.bias
-        # Far below float32's largest exponent, and out of reach for trained weights.
-        np.minimum(weights, 60, out=weights)
         return units, np.exp(weights, out=weights)
 
     def train(self, tokens: np.ndarray, around: np.ndarray, rate: float) -> None:
@@ -116,26 +115,28 @@ class WindowNetwork:
         for at in range(0, len(tokens), STEP_WORDS):
             target, windows = tokens[at : at + STEP_WORDS], around[:, at : at + STEP_WORDS]
             units, error = self.forward(windows)
-            step = np.float32(rate / STEP_WORDS)
-            error *= step / error.sum(axis=1, keepdims=True)
-            error[np.arange(len(target)), target] -= step
-            back = (error @ self.out.T) * (1 - units * units)
-            self.out -= units.T @ error
-            self.bias -= error.sum(axis=0)
+            sums = error @ ALL_TOKENS
+            error[np.arange(len(target)), target] -= sums
+            # Each row of the error is still too large by its sum.
+            scale = np.float32(rate / STEP_WORDS) / sums
+            back = (error @ self.out.T) * (1 - units * units) * scale[:, None]
+            self.out -= (units * scale[:, None]).T @ error
+            self.bias -= scale @ error
+            # Keeps exp() within float32; trained weights stay well inside.
+            np.clip(self.out, -4, 4, out=self.out)
+            np.clip(self.bias, -16, 16, out=self.bias)
             self.hidden -= back.sum(axis=0)
             back *= VECTOR_RATE
             for k, near in enumerate(windows):
-                order = np.argsort(near)
-                near = near[order]
-                first = np.flatnonzero(np.diff(near, prepend=-1))
-                self.vectors[near[first], k] -= np.add.reduceat(back[order], first, axis=0)
+                places = (near * ROW + k * WIDTH)[:, None] + np.arange(WIDTH, dtype=near.dtype)
+                np.subtract.at(self.vectors.reshape(-1), places.ravel(), back.ravel())
 
     def log_probabilities(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
         found = np.empty(len(tokens))
         for at in range(0, len(tokens), STEP_WORDS):
             target = tokens[at : at + STEP_WORDS]
             weights = self.forward(around[:, at : at + STEP_WORDS])[1]
-            found[at : at + len(target)] = np.log(weights[np.arange(len(target)), target] / weights.sum(axis=1))
+            found[at : at + len(target)] = np.log(weights[np.arange(len(target)), target] / (weights @ ALL_TOKENS))
         return found
 
 
