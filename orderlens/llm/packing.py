@@ -5,7 +5,8 @@ histogram, whose size is bounded by the sequence length. Patterns of two or
 three lengths that fill a sequence are enumerated, and non-negative least
 squares finds how often to repeat each so that together they use up the
 histogram. Repeats are rounded; what is left is packed best-fit. Each piece
-then looks up its place by its rank among the pieces of its length.
+then looks up its place by its rank among the pieces of its length. Pieces that
+fill a sequence need no partner and no rank.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from orderlens.llm.byte_pairs import printable_bytes
 from orderlens.session import work_dir
 
 CACHED_WORDS = 400_000
-BUCKETS = 64
+# Pieces of equal length are ranked in buckets of about this many, each in one task.
+BUCKET_ROWS = 100_000
 SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 # The published split pattern of this kind of vocabulary, in the character classes of Python.
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -207,28 +209,35 @@ def pack_documents(docs: DataFrame, vocabulary: str, sequence_length: int = 2048
     spark, path = docs.sparkSession, f"{work_dir(docs.sparkSession, 'packing')}/pieces"
     pieces = tokenize(docs, vocabulary, sequence_length).withColumn("ids_crc32", F.crc32("token_ids"))
     # The written table fixes the row numbers, so every later read and retry sees the same ones.
-    pieces = pieces.withColumn("row", F.monotonically_increasing_id()).withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(BUCKETS)).cast("int"))
+    pieces = pieces.withColumn("row", F.monotonically_increasing_id())
     pieces = pieces if with_tokens else pieces.drop("token_ids")
     pieces.write.parquet(path)
     pieces = spark.read.schema(pieces.schema).parquet(path)
 
-    # At most BUCKETS rows a length: how many pieces each bucket has, and so where its ranks begin.
-    found = pieces.groupBy("length", "bucket").agg(F.count("*").alias("n")).toArrow().sort_by([("length", "ascending"), ("bucket", "ascending")])
+    full, shorter = pieces.where(F.col("length") == sequence_length), pieces.where(F.col("length") < sequence_length)
+    # At most a row per length.
+    sizes = shorter.groupBy("length").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
+    ranked = shorter.drop("token_ids").join(F.broadcast(sizes), "length").withColumn("bucket", F.pmod(F.xxhash64("row"), "buckets")).drop("buckets")
+
+    # How many pieces each bucket has, and so where its ranks begin.
+    found = ranked.groupBy("length", "bucket").agg(F.count("*").alias("n")).toArrow().sort_by([("length", "ascending"), ("bucket", "ascending")])
     length, n = found["length"].to_numpy(), found["n"].to_numpy()
     counts = np.bincount(length, n, sequence_length + 1).astype(np.int64)
     before = np.cumsum(n) - n - (np.cumsum(counts) - counts)[length]
     begins = spark.createDataFrame(pa.table({"length": length, "bucket": found["bucket"], "before": before.astype(np.int64)}))
-    runs = spark.createDataFrame(places(plan_sequences(counts), sequence_length))
+    plan = plan_sequences(counts)
+    runs = spark.createDataFrame(places(plan, sequence_length))
 
     turn = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("row"))
-    narrow = pieces.drop("token_ids").withColumn("turn", turn)
-    ranked = narrow.join(F.broadcast(begins), ["length", "bucket"]).withColumn("rank", F.col("before") + F.col("turn") - 1)
+    ranked = ranked.withColumn("turn", turn).join(F.broadcast(begins), ["length", "bucket"]).withColumn("rank", F.col("before") + F.col("turn") - 1)
     placed = ranked.join(F.broadcast(runs), "length").where(F.col("rank").between(F.col("first"), F.col("last")))
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", (F.col("sequence_id") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"]
+    placed = placed.withColumn("sequence_id", F.col("sequence_id") + F.col("rank") - F.col("first"))
+    alone = full.withColumn("sequence_id", F.col("row") + sum(repeats for repeats, _ in plan)).withColumn("offset", F.lit(0).cast("long"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     if with_tokens:
-        placed = placed.join(pieces.select("row", "token_ids"), "row")
+        placed = placed.join(shorter.select("row", "token_ids"), "row")
         columns.append("token_ids")
-    return placed.select(*columns)
+    return placed.select(*columns).unionByName(alone.select(*columns))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
