@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import tax_id_root
@@ -62,11 +62,15 @@ class CleanLines:
         found = new.select("order_month").union(again).where("order_month is not null").distinct()
         touched = [r[0] for r in found.collect()]
         earlier = before.where(in_months("order_month", touched))
-        rows = earlier.drop("reason").union(new.where("order_month is not null")).distinct()
-        repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
-        conflicts = repeated.union(earlier.where(F.contains("reason", F.lit(CONFLICT))).select("id")).distinct().withColumn("conflict", F.lit(True))
-        checks = [*item_checks(F.lit(True)), (F.col("conflict").isNull(), CONFLICT)]
-        checked = rows.join(conflicts, "id", "left").select(*LINE, reasons_of(checks).alias("reason"), "order_month")
+        rows = earlier.withColumn("conflict", F.coalesce(F.contains("reason", F.lit(CONFLICT)), F.lit(False))).drop("reason").unionByName(
+            new.where("order_month is not null").withColumn("conflict", F.lit(False))
+        )
+        # Dealt out by id once, lines are told apart and counted per id without moving again.
+        rows = rows.repartition("id").groupBy(*LINE, "order_month").agg(F.max("conflict").alias("conflict"))
+        same_id = Window.partitionBy("id")
+        conflict = F.col("id").isNotNull() & (F.max("conflict").over(same_id) | (F.count(F.lit(1)).over(same_id) > 1))
+        checks = [*item_checks(F.lit(True)), (~F.col("conflict"), CONFLICT)]
+        checked = rows.withColumn("conflict", conflict).select(*LINE, reasons_of(checks).alias("reason"), "order_month")
         write_months(checked, self.path, "order_month")
         new.where("order_month is null").select(*LINE).write.mode("overwrite").parquet(f"{self.waiting_path}/{batch_id % 2}")
         new.unpersist()
@@ -75,15 +79,16 @@ class CleanLines:
 
 def keep_current(
     spark: SparkSession, data_dir: str, job: str, build: Callable[[OrderData, DataFrame], DataFrame], lines_and_value: tuple[Column, Column],
-    out_dir: str | None, source: str | None, files_per_batch: int,
+    out_dir: str | None, source: str | None, files_per_batch: int | None,
 ) -> DataFrame:
     """Take in all new files of order lines and renew, month by month, the table that ``build`` makes of clean lines.
 
     ``lines_and_value`` gives the line count and value of a month of that table;
-    they must equal those of the clean lines. Files already taken in are remembered.
+    they must equal those of the clean lines. Files already taken in are remembered;
+    those that wait are one delivery, unless ``files_per_batch`` splits them.
     """
     out_dir, data = out_dir or work_dir(spark, job), OrderData(spark, data_dir)
-    reader, path = file_stream(spark, source or data.path("order_item"), SCHEMAS["order_item"], files_per_batch)
+    reader, path = file_stream(spark, source or data.path("order_item"), SCHEMAS["order_item"], files_per_batch, batches=1)
     lines, target = CleanLines(spark, out_dir), f"{out_dir}/{job}"
 
     def renew(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +120,7 @@ def summarise(data: OrderData, lines: DataFrame) -> DataFrame:
 
 
 def refresh_item_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Lines, units, value and error lines per order month, status, product and group text, kept current per delivery.
 
@@ -168,7 +173,7 @@ def widen(data: OrderData, lines: DataFrame) -> DataFrame:
     )
 
 
-def order_line_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def order_line_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """One wide row per clean order line, with its order, customer, product and error, stored by order month.
 
     ``source``, ``out_dir`` and later calls work as for ``refresh_item_summary``.

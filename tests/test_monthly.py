@@ -62,3 +62,12 @@ def test_only_touched_months_are_renewed_and_conflicts_reach_back(spark, tmp_pat
     # Line 10 comes again under another order, so neither counts, and January is left without lines.
     assert deliver(3, lines((10, 3)), orders) == {"2026-02-01": 4, "2026-03-01": 2}
     assert deliver(4, lines((11, 1)), orders) == {"2026-01-01": 2, "2026-02-01": 4, "2026-03-01": 2}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_waiting_files_are_one_delivery(spark, data_root, tmp_path, name):
+    job, sql = JOBS[name]
+    data_dir, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    split_table(f"{data_dir}/order_item.parquet", str(tmp_path / "src"), 6)
+    assert_same(spark_rows(job(spark, data_dir, out, str(tmp_path / "src"))), duck_rows(duck(data_dir), sql))
+    assert [f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()] == ["0"]
