@@ -76,13 +76,42 @@ FROM o GROUP BY 1
 """
 
 
-def per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Cut frames sorted by ``keys`` anew, so that none ends within a group."""
+    rest: list[pd.DataFrame] = []
+    for frame in frames:
+        if frame.empty:
+            continue
+        tail = rest[-1].iloc[-1:] if rest else frame.iloc[:0]
+        now = pd.concat([tail, frame], ignore_index=True)[keys] if rest else frame[keys].reset_index(drop=True)
+        before = now.shift()
+        new = ((now != before) & ~(now.isna() & before.isna())).any(axis=1).to_numpy()[len(tail):]
+        starts = np.flatnonzero(new if rest else new[1:]) + (0 if rest else 1)
+        if len(starts):
+            yield pd.concat([*rest, frame.iloc[: starts[-1]]], ignore_index=True)
+            rest = []
+            frame = frame.iloc[starts[-1] :]
+        rest.append(frame)
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
+def per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, together: bool = False) -> DataFrame:
     """Run pandas ``fn`` once per group of ``keys`` on the executors (Arrow transfer).
 
-    Use keys whose groups are bounded (an order's lines, a day of one
-    monitor): each group is one pandas frame in one task.
+    With ``together``, ``fn`` gets frames of many whole groups and tells them
+    apart itself, which saves a call per group where groups are small. Use keys
+    whose groups are bounded (an order's lines, a day of one monitor): each
+    group is within one pandas frame.
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    if not together:
+        return df.groupBy(*keys).applyInPandas(fn, schema)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, keys):
+            yield fn(frame)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
 def per_batch(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -100,18 +129,15 @@ ORDER_SHAPE_SCHEMA = "purchase_order_id long, lines long, value double, top_shar
 
 def order_shape(lines: pd.DataFrame) -> pd.DataFrame:
     """Per order: lines, value, the largest line's share and the Herfindahl index of line values."""
-    values = lines["value_price_total"].astype("float64").fillna(0.0).to_numpy()
-    total = float(values.sum())
-    shares = values / total if total > 0 else np.zeros_like(values)
+    values = lines["value_price_total"].astype("float64").fillna(0.0)
+    order = lines["purchase_order_id"]
+    orders = values.groupby(order, sort=False, dropna=False)
+    total = orders.transform("sum")
+    shares = (values / total.where(total > 0)).groupby(order, sort=False, dropna=False)
+    squares = ((values / total.where(total > 0)) ** 2).groupby(order, sort=False, dropna=False)
     return pd.DataFrame(
-        {
-            "purchase_order_id": [int(lines["purchase_order_id"].iloc[0])],
-            "lines": [len(values)],
-            "value": [total],
-            "top_share": [float(shares.max()) if total > 0 else None],
-            "concentration": [float((shares**2).sum()) if total > 0 else None],
-        }
-    )
+        {"lines": orders.size(), "value": orders.sum(), "top_share": shares.max(), "concentration": squares.sum(min_count=1)}
+    ).rename_axis("purchase_order_id").reset_index()
 
 
 def user_pandas(
@@ -124,11 +150,12 @@ def user_pandas(
 ) -> DataFrame:
     """Run pandas/NumPy logic over the distinct order lines, per group or per batch.
 
-    The default computes each order's value concentration from its lines.
+    The default computes each order's value concentration from its lines, for
+    many orders in one call; any other function is called once per group.
     """
     items = OrderData(spark, data_dir).items("value_price_total", "quantity")
     if mode == "group":
-        return per_group(items, list(keys), fn, schema)
+        return per_group(items, list(keys), fn, schema, together=fn is order_shape and tuple(keys) == ("purchase_order_id",))
     if mode == "batch":
         return per_batch(items, fn, schema)
     raise ValueError("mode must be 'group' or 'batch'")

@@ -37,3 +37,18 @@ def test_batch_mode(spark, data_root):
     items = OrderData(spark, data_dir).items()
     assert out.count() == items.count()
     assert out.where("big").count() == items.where(F.coalesce(F.col("quantity"), F.lit(0)) > 100).count()
+
+
+def test_groups_stay_whole_across_frames():
+    # made-up lines; order 2 runs over three frames, and the last lines have no order
+    frames = [pd.DataFrame({"k": k, "v": range(len(k))}) for k in ([1, 1, 2], [2, 2], [2, 3, 3], [4], [None, None], [None])]
+    cut = list(user.whole_groups(iter(frames), ["k"]))
+    assert sum(len(f) for f in cut) == 12
+    seen = [key for f in cut for key in f["k"].astype("float64").fillna(-1).unique()]
+    assert sorted(seen) == [-1, 1, 2, 3, 4]
+
+
+def test_order_shape_takes_many_orders_at_once():
+    lines = pd.DataFrame({"purchase_order_id": [1, 1, 2, 3], "value_price_total": [3.0, 1.0, None, 5.0]})
+    found = user.order_shape(lines).astype(object).where(lambda f: f.notna(), None)
+    assert found.to_numpy().tolist() == [[1, 2, 4.0, 0.75, 0.625], [2, 1, 0.0, None, None], [3, 1, 5.0, 1.0, 1.0]]
