@@ -277,7 +277,8 @@ def report_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     data = OrderData(spark, data_dir)
     records = manifest_records(data.runs("task_id", "started_at", "status", "output"), data.task)
     out_dir = out_dir or work_dir(spark, "report_manifest")
-    records.write.mode("overwrite").partitionBy("task_id").json(out_dir)
+    # Brought together by task first, or every writing task would leave a file in every folder.
+    records.hint("rebalance", "task_id").write.mode("overwrite").partitionBy("task_id").json(out_dir)
     return records
 
 

@@ -104,3 +104,14 @@ def test_run_history_limits_and_full(spark):
     assert rows["t3"]["run_count"] == 0 and rows["t3"]["runs"] == []
     full = lg.task_run_history(spark, folder, task_id="t1").collect()
     assert len(full) == 1 and [x["id"] for x in full[0]["runs"]] == list(range(8, -1, -1))
+
+
+def test_each_report_task_has_one_manifest_file(spark, data_root, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        logs.report_manifest(spark, f"{data_root}/sf0.01", str(tmp_path / "out"))
+    finally:
+        spark.conf.set(setting, "true")
+    folders = list((tmp_path / "out").glob("task_id=*"))
+    assert folders and all(len(list(f.glob("*.json"))) == 1 for f in folders)
