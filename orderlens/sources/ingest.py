@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.session import path_exists, work_dir
@@ -131,16 +131,17 @@ def ingest_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.col("id").alias("purchase_order_id"), F.trunc(F.to_date("created_at"), "month").alias("order_month")
     ).where(F.col("purchase_order_id").isNotNull()).dropDuplicates(["purchase_order_id"])
     joined = lines.join(orders, "purchase_order_id", "left")
-    versions = joined.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-    checked = joined.join(versions, "id", "left").withColumn(
-        "reason",
-        reasons_of(item_checks(F.col("order_month").isNotNull()) + [(F.col("versions") <= 1, "conflicting copies")]),
+    versions = F.when(F.col("id").isNotNull(), F.count(F.lit(1)).over(Window.partitionBy("id"))).otherwise(1)
+    checked = joined.withColumn("versions", versions).select(
+        *schema.names, "order_month",
+        reasons_of(item_checks(F.col("order_month").isNotNull()) + [(F.col("versions") <= 1, "conflicting copies")]).alias("reason"),
     )
-    valid = checked.where(F.col("reason").isNull()).select(*schema.names, "order_month")
+    # Both tables come from one written result, so the joins run once.
+    checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
+    checked = spark.read.schema(checked.schema).parquet(f"{out_dir}/checked")
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
     valid.write.mode("overwrite").partitionBy("order_month").parquet(f"{out_dir}/items")
-    checked.where(F.col("reason").isNotNull()).select(*schema.names, "reason").write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine"
-    )
+    checked.where(F.col("reason").isNotNull()).drop("order_month").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/items").select(*schema.names, F.col("order_month").cast("date"))
 
 

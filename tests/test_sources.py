@@ -231,3 +231,9 @@ def test_ingest_orders_resumes_over_new_files(spark, data_root, tmp_path):
     assert 0 < first < resumed.count()
     assert sorted(os.listdir(f"{out}/quarantine")) == ["batch=0", "batch=1", "batch=2"]
     assert_same(spark_rows(resumed), duck_rows(duck(data_dir), ingest.INGEST_ORDERS_SQL))
+
+
+def test_items_and_quarantine_come_from_one_result(spark, data_root, tmp_path):
+    out = str(tmp_path / "items")
+    valid = ingest.ingest_order_items(spark, f"{data_root}/odd", out).count()
+    assert spark.read.parquet(f"{out}/checked").count() == valid + ingest.quarantined(spark, out).count()
