@@ -602,18 +602,21 @@ def export_datasets(datasets: dict[str, DataFrame], out_dir: str, formats: Seque
     """Write several named results side by side, one distributed write per name and format.
 
     Timestamps with a zone become zone-less wall-clock times in the session
-    zone, as spreadsheet tools expect.
+    zone, as spreadsheet tools expect. A result written as Parquet is computed
+    once: the other formats are written from that.
     """
     for name, df in datasets.items():
         df = df.select(
             *[F.col(f.name).cast("timestamp_ntz").alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name) for f in df.schema]
         )
-        for fmt in formats:
+        for fmt in sorted(formats, key=lambda f: f != "parquet"):
             writer = df.write.mode("overwrite")
             if fmt == "csv":
                 writer.option("header", True).csv(f"{out_dir}/{name}/csv")
             else:
                 writer.format(fmt).save(f"{out_dir}/{name}/{fmt}")
+            if fmt == "parquet":
+                df = df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/{name}/parquet")
 
 
 ORDER_EXTRACT_EXPORT_SQL = """

@@ -95,3 +95,14 @@ def test_branch_report_texts(spark):
     today = found[1, "today"]
     assert (today.approved, today.total_value, today.file_name) == ("1 (6.2%)", "R$ 1,234.50", "Loja_AçãoSul_nº_2_1.pdf")
     assert found[2, "last_days"][3:] == ("1 (6.2%)", "R$ 0.00", "22/06/2026 a 29/06/2026", "relatorio_2.pdf")
+
+
+def test_export_computes_a_result_once(spark, tmp_path):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    rows = spark.range(5).withColumn("mark", F.udf(lambda: uuid.uuid4().hex)().cast("string"))
+    reports.export_datasets({"rows": rows}, str(tmp_path))
+    csv = spark.read.option("header", True).csv(f"{tmp_path}/rows/csv")
+    assert {r["mark"] for r in csv.collect()} == {r["mark"] for r in spark.read.parquet(f"{tmp_path}/rows/parquet").collect()}
