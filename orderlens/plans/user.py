@@ -129,15 +129,19 @@ ORDER_SHAPE_SCHEMA = "purchase_order_id long, lines long, value double, top_shar
 
 def order_shape(lines: pd.DataFrame) -> pd.DataFrame:
     """Per order: lines, value, the largest line's share and the Herfindahl index of line values."""
-    values = lines["value_price_total"].astype("float64").fillna(0.0)
-    order = lines["purchase_order_id"]
-    orders = values.groupby(order, sort=False, dropna=False)
-    total = orders.transform("sum")
-    shares = (values / total.where(total > 0)).groupby(order, sort=False, dropna=False)
-    squares = ((values / total.where(total > 0)) ** 2).groupby(order, sort=False, dropna=False)
+    values = lines["value_price_total"].astype("float64").fillna(0.0).to_numpy()
+    place, orders = pd.factorize(lines["purchase_order_id"], use_na_sentinel=False)
+    total = np.bincount(place, values)
+    shares = values / np.where(total > 0, total, np.nan)[place]
     return pd.DataFrame(
-        {"lines": orders.size(), "value": orders.sum(), "top_share": shares.max(), "concentration": squares.sum(min_count=1)}
-    ).rename_axis("purchase_order_id").reset_index()
+        {
+            "purchase_order_id": orders,
+            "lines": np.bincount(place),
+            "value": total,
+            "top_share": pd.Series(shares).groupby(place).max().to_numpy(),
+            "concentration": np.bincount(place, shares**2),
+        }
+    )
 
 
 def user_pandas(
