@@ -110,7 +110,7 @@ def test_each_report_task_has_one_manifest_file(spark, data_root, tmp_path):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     try:
-        logs.report_manifest(spark, f"{data_root}/sf0.01", str(tmp_path / "out"))
+        lg.report_manifest(spark, f"{data_root}/sf0.01", str(tmp_path / "out"))
     finally:
         spark.conf.set(setting, "true")
     folders = list((tmp_path / "out").glob("task_id=*"))
