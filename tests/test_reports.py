@@ -103,6 +103,6 @@ def test_export_computes_a_result_once(spark, tmp_path):
     from pyspark.sql import functions as F
 
     rows = spark.range(5).withColumn("mark", F.udf(lambda: uuid.uuid4().hex)().cast("string"))
-    reports.export_datasets({"rows": rows}, str(tmp_path))
+    r.export_datasets({"rows": rows}, str(tmp_path))
     csv = spark.read.option("header", True).csv(f"{tmp_path}/rows/csv")
-    assert {r["mark"] for r in csv.collect()} == {r["mark"] for r in spark.read.parquet(f"{tmp_path}/rows/parquet").collect()}
+    assert {row["mark"] for row in csv.collect()} == {row["mark"] for row in spark.read.parquet(f"{tmp_path}/rows/parquet").collect()}
