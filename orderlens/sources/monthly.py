@@ -22,6 +22,7 @@ from orderlens.streaming import file_stream
 from orderlens.tables import SCHEMAS, OrderData
 
 LINE = SCHEMAS["order_item"].names
+FILE = "path string, modificationTime timestamp, length bigint, content binary"
 CONFLICT = "conflicting copies"
 SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["order_item"]) + ", reason string"
 
@@ -34,7 +35,7 @@ class CleanLines:
 
     def all(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], f"{SCHEMA}, order_month date")
+            return self.spark.createDataFrame([], f"{SCHEMA}, order_month date").where("false")
         return self.spark.read.schema(f"{SCHEMA}, order_month date").parquet(self.path)
 
     def clean(self) -> DataFrame:
@@ -56,7 +57,7 @@ class CleanLines:
         months = orders.where("id is not null").groupBy(F.col("id").alias("purchase_order_id")).agg(
             F.trunc(F.to_date(F.min("created_at")), "month").alias("order_month")
         )
-        new = delivery.select(*LINE).union(self.waiting(batch_id)).distinct().join(months, "purchase_order_id", "left").select(*LINE, "order_month").cache()
+        new = delivery.select(*LINE).union(self.waiting(batch_id)).join(months, "purchase_order_id", "left").select(*LINE, "order_month").cache()
         before = self.all()
         again = before.select("id", "order_month").join(new.select("id"), "id", "left_semi").select("order_month")
         found = new.select("order_month").union(again).where("order_month is not null").distinct()
@@ -65,18 +66,28 @@ class CleanLines:
         rows = earlier.withColumn("conflict", F.coalesce(F.contains("reason", F.lit(CONFLICT)), F.lit(False))).drop("reason").unionByName(
             new.where("order_month is not null").withColumn("conflict", F.lit(False))
         )
-        # Dealt out by id once, lines are told apart and counted per id without moving again.
-        rows = rows.repartition("id").groupBy(*LINE, "order_month").agg(F.max("conflict").alias("conflict"))
-        same_id = Window.partitionBy("id")
-        conflict = F.col("id").isNotNull() & (F.max("conflict").over(same_id) | (F.count(F.lit(1)).over(same_id) > 1))
+        # Most ids have one row, which stays where it is; only rows that share an id move, to be told apart.
+        shared = rows.where("id is not null").groupBy("id").count().where("count > 1").select("id").cache()
+        shared.count()
+        alone = rows.where("id is not null").join(shared, "id", "left_anti").select(*rows.columns)
+        several = rows.join(shared, "id", "left_semi").select(*rows.columns).union(rows.where("id is null"))
         checks = [*item_checks(F.lit(True)), (~F.col("conflict"), CONFLICT)]
-        checked = rows.withColumn("conflict", conflict).select(*LINE, reasons_of(checks).alias("reason"), "order_month")
+        checked = alone.union(tell_apart(several)).select(*LINE, reasons_of(checks).alias("reason"), "order_month")
         write_months(checked, self.path, "order_month")
-        new.where("order_month is null").select(*LINE).write.mode("overwrite").parquet(f"{self.waiting_path}/{batch_id % 2}")
+        new.where("order_month is null").select(*LINE).distinct().write.mode("overwrite").parquet(f"{self.waiting_path}/{batch_id % 2}")
+        shared.unpersist()
         new.unpersist()
         return touched
 
 
+def tell_apart(rows: DataFrame) -> DataFrame:
+    """Distinct rows; those that share an id with a different one, or did before, are in conflict."""
+    distinct = rows.groupBy(*LINE, "order_month").agg(F.max("conflict").alias("conflict"))
+    same_id = Window.partitionBy("id")
+    conflict = F.col("id").isNotNull() & (F.max("conflict").over(same_id) | (F.count(F.lit(1)).over(same_id) > 1))
+    return distinct.withColumn("conflict", conflict)
+
+
 def keep_current(
     spark: SparkSession, data_dir: str, job: str, build: Callable[[OrderData, DataFrame], DataFrame], lines_and_value: tuple[Column, Column],
     out_dir: str | None, source: str | None, files_per_batch: int | None,
@@ -88,11 +99,13 @@ def keep_current(
     those that wait are one delivery, unless ``files_per_batch`` splits them.
     """
     out_dir, data = out_dir or work_dir(spark, job), OrderData(spark, data_dir)
-    reader, path = file_stream(spark, source or data.path("order_item"), SCHEMAS["order_item"], files_per_batch, batches=1)
+    reader, path = file_stream(spark, source or data.path("order_item"), FILE, files_per_batch, batches=1)
     lines, target = CleanLines(spark, out_dir), f"{out_dir}/{job}"
 
-    def renew(batch: DataFrame, batch_id: int) -> None:
-        touched = lines.add(batch, data.purchase_order, batch_id)
+    def renew(files: DataFrame, batch_id: int) -> None:
+        # Read as a table of their own, the new files are planned like any other: columns pruned, joins adapted to their sizes.
+        delivery = spark.read.schema(SCHEMAS["order_item"]).option("basePath", path).parquet(*[f.path for f in files.collect()])
+        touched = lines.add(delivery, data.purchase_order, batch_id)
         clean = lines.clean().where(in_months("order_month", touched))
         built = build(data, clean).withColumn("empty", F.lit(False))
         # A month may lose its last clean line; its row then says so.
@@ -101,10 +114,10 @@ def keep_current(
         totals = spark.read.schema(built.schema).parquet(target).where(in_months("order_month", touched) & ~F.col("empty"))
         ours = totals.groupBy("order_month").agg(*[c.alias(n) for c, n in zip(lines_and_value, ("lines", "value"))])
         theirs = clean.groupBy("order_month").agg(F.count(F.lit(1)).alias("lines"), money_sum("value_price_total").alias("value"))
-        if not ours.exceptAll(theirs).union(theirs.exceptAll(ours)).isEmpty():
+        if not ours.union(theirs).groupBy("order_month", "lines", "value").count().where("count <> 2").isEmpty():
             raise RuntimeError(f"{job}: lines or value of a month differ from the clean lines")
 
-    query = reader.parquet(path).writeStream.foreachBatch(renew).option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
+    query = reader.format("binaryFile").load(path).select("path").writeStream.foreachBatch(renew).option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     schema = build(data, lines.clean()).schema
     if not path_exists(spark, target):
@@ -165,8 +178,9 @@ def widen(data: OrderData, lines: DataFrame) -> DataFrame:
         F.col("id").alias("item_id"), "order_month", "product_id", F.col("status").alias("item_status"), "quantity", F.col("value_price_total").alias("value"),
         F.col("product_group").alias("item_group"), F.col("purchase_order_id").alias("order_id"), "error_type_id",
     )
-    wide = own.join(orders, "order_id", "left").join(branches, "customer_id", "left").join(cities, "city_id", "left")
-    return wide.join(products, "product_id", "left").join(errors, "error_type_id", "left").select(
+    # Orders get their branch before lines get their order: there are far fewer orders than lines.
+    orders = orders.join(branches.join(cities, "city_id", "left"), "customer_id", "left")
+    return own.join(orders, "order_id", "left").join(products, "product_id", "left").join(errors, "error_type_id", "left").select(
         "item_id", "order_month", "product_id", "item_status", "quantity", "value", "item_group", "order_id", "order_number", "file_import_id",
         "customer_id", "order_status", "created_at", "customer", "channel", "state", "regional", "city", "company", "part_number", "catalogue_group",
         "ram", "rom", "error",

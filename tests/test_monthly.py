@@ -71,3 +71,20 @@ def test_waiting_files_are_one_delivery(spark, data_root, tmp_path, name):
     split_table(f"{data_dir}/order_item.parquet", str(tmp_path / "src"), 6)
     assert_same(spark_rows(job(spark, data_dir, out, str(tmp_path / "src"))), duck_rows(duck(data_dir), sql))
     assert [f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_only_lines_that_share_an_id_are_compared(spark, tmp_path, monkeypatch):
+    compared = []
+    tell_apart = monthly.tell_apart
+    monkeypatch.setattr(monthly, "tell_apart", lambda rows: compared.append(sorted(r.id for r in rows.collect())) or tell_apart(rows))
+    day = ts("2026-01-05 10:00:00")
+    order = {"id": 1, "order_number": "1", "file_import_id": 1, "issue_date": day, "created_at": day, "status": "PENDING"}
+    # Line 2 comes twice alike, line 3 with two quantities.
+    lines = [{"id": i, "purchase_order_id": 1, "status": "APPROVED", "created_at": day, "quantity": q} for i, q in ((1, 1), (2, 1), (2, 1), (3, 1), (3, 2), (4, 1))]
+    folder = write_tables(spark, {"purchase_order": [order], "order_item": lines})
+    found = monthly.CleanLines(spark, str(tmp_path))
+    for batch_id in (0, 1):
+        found.add(spark.read.parquet(f"{folder}/order_item.parquet"), spark.read.parquet(f"{folder}/purchase_order.parquet"), batch_id)
+        assert sorted(r.id for r in found.clean().collect()) == [1, 2, 4]
+        assert found.all().count() == 5
+    assert compared[0] == [2, 2, 3, 3]
